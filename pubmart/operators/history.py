@@ -11,12 +11,14 @@ very frequent author is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubmart.operators.merge import current_authors
+from pubmart.session import keep_lazy
 from pubmart.operators.ordered import (
     DEFAULT_BUCKET_SIZE,
     exclusive_running_sum,
@@ -26,6 +28,9 @@ from pubmart.operators.ordered import (
 # Order value of an author's stored state: before every page of the feed.
 _STATE_ORDER = -1
 
+# Stores a named intermediate table and returns it (lazily or as written).
+Materialize = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass
 class AuthorMerge:
@@ -73,11 +78,14 @@ def merge_author_history(
     mentions: DataFrame,
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
+    put: Materialize = keep_lazy,
 ) -> AuthorMerge:
     """Apply author mentions of any number of pages to the affiliation history.
 
     ``mentions`` are staged author rows (``extract_authors``). Pages apply in
     ascending ``batch_id`` order, exactly as if they were merged one by one.
+    ``put`` stores intermediate tables (see :class:`pubmart.session.Workspace`);
+    each of them is read several times by the later steps.
     """
     first = first_mentions(mentions)
     states = author_states(existing_authors, first)
@@ -107,16 +115,17 @@ def merge_author_history(
             "state_key",
         )
     )
+    seq = put("author_sequence", seq)
     seq = last_non_null_before(seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size)
     is_mention = F.col("seq_order") != _STATE_ORDER
     opens_flag = is_mention & (
         F.col("prev_inst").isNull()
         | ~F.col("prev_inst.institution_id").eqNullSafe(F.col("institution_id"))
     )
-    seq = seq.withColumn("opens", opens_flag)
+    seq = put("author_sequence_flagged", seq.withColumn("opens", opens_flag).drop("prev_inst", "inst"))
 
-    opens = seq.filter("opens").drop("prev_inst", "opens", "inst", "state_key", "seq_order")
-    keyed = number_new_versions(existing_authors, opens, bucket_size=bucket_size)
+    opens = seq.filter("opens").drop("opens", "state_key", "seq_order")
+    keyed = put("author_versions_opened", number_new_versions(existing_authors, opens, bucket_size=bucket_size))
 
     # Forward-fill the current key over every counted mention.
     filled = (
@@ -131,8 +140,11 @@ def merge_author_history(
     filled = last_non_null_before(
         filled, ["author_id"], "seq_order", "key_value", "key_after", inclusive=True, bucket_size=bucket_size
     )
-    key_after_page = filled.filter(F.col("seq_order") != _STATE_ORDER).select(
-        "author_id", F.col("seq_order").alias("batch_id"), F.col("key_after").alias("author_key")
+    key_after_page = put(
+        "author_key_after_page",
+        filled.filter(F.col("seq_order") != _STATE_ORDER).select(
+            "author_id", F.col("seq_order").alias("batch_id"), F.col("key_after").alias("author_key")
+        ),
     )
 
     # A version ends where the author's next version opens.
@@ -153,10 +165,11 @@ def merge_author_history(
     )
 
     # The stored state closes at the author's first new version.
+    state_keys = seq.filter(F.col("seq_order") == _STATE_ORDER).select("author_id", "state_key")
     closes = (
         keyed.groupBy("author_id")
         .agg(F.min_by("pub_date", "batch_id").alias("close_date"))
-        .join(states.select("author_id", "state_key"), "author_id")
+        .join(state_keys, "author_id")
         .select(F.col("state_key").alias("author_key"), "close_date")
     )
     kept = existing_authors.join(closes, "author_key", "left").select(

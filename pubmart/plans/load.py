@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pubmart.functions import DEFAULT_ID_PREFIX, chosen_title, clean_id, resolve_date, round_half_up_ratio
 from pubmart.operators import bridges, extract, history, merge, normalize
 from pubmart.operators.ordered import DEFAULT_BUCKET_SIZE, exclusive_running_sum
-from pubmart.session import new_run_dir
+from pubmart.session import Workspace, keep_lazy
 from pubmart.sources import feed
 from pubmart.sources.warehouse import Snapshot, Warehouse, create_warehouse, read_latest, write_snapshot
 
@@ -98,11 +98,18 @@ def build_warehouse(
     *,
     citations: str = "loaded",
     bucket_size: int = DEFAULT_BUCKET_SIZE,
+    put: history.Materialize = keep_lazy,
 ) -> tuple[Warehouse, history.AuthorMerge]:
-    """The seven merged tables (lazy) after applying the staged pages."""
+    """The seven merged tables after applying the staged pages.
+
+    ``put`` stores the intermediate tables of the author history; with the
+    default the whole result stays one lazy plan.
+    """
     if citations not in CITATION_RULES:
         raise ValueError(f"citations must be one of {CITATION_RULES}")
-    authors = history.merge_author_history(existing.dim_authors, staging.mentions, bucket_size=bucket_size)
+    authors = history.merge_author_history(
+        existing.dim_authors, staging.mentions, bucket_size=bucket_size, put=put
+    )
     last = F.col("is_last_copy")
     if citations == "loaded":
         cites = bridges.link_citations_loaded(
@@ -131,11 +138,14 @@ def build_warehouse(
 
 @dataclass
 class FeedSlice:
-    """The records of the pages to apply, with what the cut decided."""
+    """The records of the pages to apply, with what the cut decided.
+
+    ``trimmed`` is true when the target cut a page in two.
+    """
 
     records: DataFrame
     bounds: feed.FeedBounds
-    target: int | None
+    trimmed: bool
 
 
 def slice_feed(
@@ -144,20 +154,23 @@ def slice_feed(
     *,
     target: int | None = feed.DEFAULT_TARGET,
     after_mark: int | None = None,
-    through: int | None = None,
 ) -> FeedSlice:
-    """Cut feed records, optionally only pages in ``(after_mark, through]`` and
-    only the first ``target`` records in feed order.
+    """Distinct cut-feed records, optionally only pages after ``after_mark``
+    and only the first ``target`` records in feed order.
     """
     bounds = feed.feed_bounds(pages, records)
-    cut = feed.cut_records(records, pages, bounds)
+    in_feed = records
     if after_mark is not None:
-        cut = cut.filter(F.col("batch_id") > F.lit(after_mark))
-    if through is not None:
-        cut = cut.filter(F.col("batch_id") <= F.lit(through))
+        in_feed = records.filter(F.col("batch_id") > F.lit(after_mark))
+    cut = feed.cut_records(in_feed, pages, bounds)
+    trimmed = False
     if target is not None:
-        cut = feed.take_target(cut, target)
-    return FeedSlice(cut, bounds, target)
+        kept_pages = pages.filter(bounds.keeps(F.col("batch_id"))).select("batch_id")
+        sizes = feed.page_sizes(in_feed.filter(bounds.keeps(F.col("batch_id")))).join(kept_pages, "batch_id", "left_semi")
+        edge = feed.target_edge(sizes, target)
+        cut = feed.trim_to(cut, edge)
+        trimmed = edge is not None and edge[1] < edge[2]
+    return FeedSlice(cut, bounds, trimmed)
 
 
 def plan_load(
@@ -170,24 +183,23 @@ def plan_load(
     citations: str = "loaded",
     prefix: str = DEFAULT_ID_PREFIX,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
+    workspace: Workspace | None = None,
 ) -> tuple[Warehouse, Staging]:
-    """The warehouse a load of the cut feed produces, as lazy DataFrames.
+    """The warehouse a load of the cut feed produces, without committing it.
 
-    With no ``existing`` warehouse every table starts empty.
+    With no ``existing`` warehouse every table starts empty. The classified
+    records and the steps of the author history are written once to
+    ``workspace`` (a new folder under the checkpoint folder by default); the
+    seven tables are returned as DataFrames over them.
     """
     existing = existing or Warehouse.empty(spark)
+    workspace = workspace or Workspace(spark)
     sl = slice_feed(records, pages, target=target)
-    staging = Staging(classify(sl.records, prefix), prefix)
-    wh, _ = build_warehouse(existing, staging, citations=citations, bucket_size=bucket_size)
+    staging = Staging(workspace.put("classified_records", classify(sl.records, prefix)), prefix)
+    wh, _ = build_warehouse(existing, staging, citations=citations, bucket_size=bucket_size, put=workspace.put)
     return wh, staging
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, cutting its lineage."""
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def apply_pages(
     spark: SparkSession,
     root: str,
@@ -202,19 +214,21 @@ def apply_pages(
 ) -> Snapshot:
     """Merge the pages of ``records`` into the newest snapshot and commit a new one.
 
-    The classified records are written once to a staging folder so that the
-    seven merges read them back with column pruning instead of recomputing
-    the cut. Rejected records are committed with the version as the
+    The classified records are written once to a work folder, so the seven
+    merges read them back with column pruning instead of recomputing the
+    cut. Rejected records are committed with the version as the
     ``rejected_records`` table. The new mark is the last page applied, so a
     page whose records were all rejected still advances it.
     """
     base = base or create_warehouse(spark, root)
-    staged_path = new_run_dir(spark, "staging")
-    classified = _materialize(spark, classify(records, prefix), staged_path)
+    workspace = Workspace(spark)
+    classified = workspace.put("classified_records", classify(records, prefix))
     staging = Staging(classified, prefix)
     last_page = classified.agg(F.max("batch_id")).first()[0]
     mark = base.mark if last_page is None else last_page
-    wh, _ = build_warehouse(base.warehouse, staging, citations=citations, bucket_size=bucket_size)
+    wh, _ = build_warehouse(
+        base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put
+    )
     tables = {"rejected_records": staging.rejected, **(extra or {})}
     return write_snapshot(spark, root, wh, mark=mark, resumable=resumable, extra=tables)
 
@@ -238,22 +252,11 @@ def load_warehouse(
     snapshot is marked not resumable when the target cut a page in two.
     """
     sl = slice_feed(records, pages, target=target)
-    ranked = feed.with_feed_rank(
-        feed.cut_records(records, pages, sl.bounds)
-    )
-    edge = ranked.filter(F.col("feed_rank") == F.lit(target)).select("batch_id", "pos")
-    trimmed = (
-        ranked.join(edge.withColumnRenamed("pos", "edge_pos"), "batch_id")
-        .filter(F.col("pos") > F.col("edge_pos"))
-        .limit(1)
-        .count()
-        > 0
-    )
     return apply_pages(
         spark,
         root,
         sl.records,
-        resumable=not trimmed,
+        resumable=not sl.trimmed,
         citations=citations,
         prefix=prefix,
         bucket_size=bucket_size,

@@ -48,3 +48,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/pubmart-runs/{label}-{uuid.uuid4().hex}"
+
+
+class Workspace:
+    """A folder of intermediate tables for one job, under the checkpoint folder.
+
+    :meth:`put` writes a DataFrame as Parquet and returns a DataFrame that
+    reads it back. That cuts the lineage: later steps that use the table
+    several times read it instead of recomputing it, and a lost executor
+    costs a re-read, not a re-run of everything before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or new_run_dir(spark, "work")
+        self._names: set[str] = set()
+
+    def put(self, name: str, df):
+        stem, n = name, 1
+        while name in self._names:
+            n += 1
+            name = f"{stem}-{n}"
+        self._names.add(name)
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def keep_lazy(name: str, df):
+    """A stand-in for :meth:`Workspace.put` that keeps the plan lazy."""
+    return df

@@ -79,6 +79,16 @@ class FeedBounds:
         return cond
 
 
+def page_sizes(records: DataFrame) -> DataFrame:
+    """Distinct records per page, from the two key columns only.
+
+    Copies share their page and position, so counting distinct positions
+    gives the page size after de-duplication without reading the nested
+    fields.
+    """
+    return records.select("batch_id", "pos").distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def feed_bounds(pages: DataFrame, records: DataFrame) -> FeedBounds:
     """Compute the end of the feed with one small aggregate job.
 
@@ -121,34 +131,46 @@ def cut_records(records: DataFrame, pages: DataFrame, bounds: FeedBounds) -> Dat
     return select_fields(in_range).join(kept, "batch_id", "left_semi")
 
 
-def with_feed_rank(records: DataFrame) -> DataFrame:
-    """Add ``feed_rank``: 1-based position of each record in the whole feed.
+def target_edge(sizes: DataFrame, target: int) -> tuple[int, int, int] | None:
+    """Where the first ``target`` records end: ``(page, records kept in it, page size)``.
 
-    Pages are counted by one small aggregate, the running page offsets are
-    summed in buckets, and the rank inside a page is a window over that page
-    alone.
+    ``sizes`` holds ``batch_id, n`` per page (:func:`page_sizes`). They are
+    summed in page order in buckets; only the page where the running total
+    reaches ``target`` and the count kept from it reach the driver. None
+    when the feed is shorter.
     """
-    sizes = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = exclusive_running_sum(sizes, "batch_id", "n", "offset").select(
-        "batch_id", "offset"
+    running = exclusive_running_sum(sizes, "batch_id", "n", "before")
+    row = (
+        running.filter(F.col("before") + F.col("n") >= F.lit(target))
+        .agg(F.min_by(F.struct("batch_id", "before", "n"), F.col("batch_id")).alias("edge"))
+        .first()["edge"]
     )
-    in_page = F.row_number().over(Window.partitionBy("batch_id").orderBy("pos"))
-    return (
-        records.withColumn("__in_page", in_page)
-        .join(offsets, "batch_id", "left")
-        .withColumn("feed_rank", F.col("offset") + F.col("__in_page"))
-        .drop("offset", "__in_page")
+    if row is None:
+        return None
+    return row["batch_id"], target - row["before"], row["n"]
+
+
+def trim_to(records: DataFrame, edge: tuple[int, int, int] | None) -> DataFrame:
+    """Keep the records up to ``edge`` (see :func:`target_edge`)."""
+    if edge is None:
+        return records
+    page, keep, _ = edge
+    rank = F.row_number().over(Window.partitionBy("batch_id").orderBy("pos"))
+    before = records.filter(F.col("batch_id") < F.lit(page))
+    last = (
+        records.filter(F.col("batch_id") == F.lit(page))
+        .withColumn("__rank", rank)
+        .filter(F.col("__rank") <= F.lit(keep))
+        .drop("__rank")
     )
+    return before.unionByName(last)
 
 
 def take_target(records: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     """The first ``target`` records of the feed in arrival order.
 
-    The page holding record ``target`` is cut after it. Records count before
-    validation, so rejected ones use up the target too.
+    The page holding record ``target`` is cut after it; pages after it are
+    dropped by a plain filter, and only that one page is ranked. Records
+    count before validation, so rejected ones use up the target too.
     """
-    return (
-        with_feed_rank(records)
-        .filter(F.col("feed_rank") <= F.lit(target))
-        .drop("feed_rank")
-    )
+    return trim_to(records, target_edge(page_sizes(records), target))
