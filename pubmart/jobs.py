@@ -319,6 +319,31 @@ def demo_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.table_counts(snap.warehouse)
 
 
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a freshly loaded warehouse to a private database and read it back.
+
+    The database is an embedded in-memory one owned by this job: no other
+    process or port is involved. On a cluster, pass a real database URL to
+    :mod:`pubmart.sources.jdbc` instead.
+    """
+    import uuid
+
+    from pubmart.sources import jdbc
+
+    wh = _load_fresh(spark, data_dir).warehouse
+    name = f"pubmart_{uuid.uuid4().hex}"
+    url = f"jdbc:derby:memory:{name};create=true"
+    jdbc.create_tables(spark, url)
+    jdbc.export_warehouse(wh, url)
+    back = jdbc.import_warehouse(spark, url)
+    rows = []
+    for table, written in wh.tables().items():
+        read = back.tables()[table]
+        rows.append((table, read.count(), jdbc.same_rows(written, read)))
+    jdbc.drop_memory_database(spark, name)
+    return spark.createDataFrame(rows, "table_name string, row_count long, same boolean")
+
+
 def loaded_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals over a freshly loaded warehouse."""
     return analytics.publication_trends(_load_fresh(spark, data_dir).warehouse.fact_works)

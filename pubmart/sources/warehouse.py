@@ -9,6 +9,10 @@ Layout under a store root::
 
     v-000000001/<table>/part-*.parquet   one folder per warehouse table
     v-000000001/_commit/                 JSON marker, written last
+
+The marker lists the folder of every table, so a version that changes only
+its extra tables can point at the previous version's warehouse folders
+instead of copying them.
 """
 
 from __future__ import annotations
@@ -139,6 +143,7 @@ class Snapshot:
     resumable: bool
     warehouse: Warehouse
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -157,37 +162,55 @@ def read_latest(spark: SparkSession, root: str) -> Snapshot | None:
     version = versions[-1]
     vdir = _version_dir(root, version)
     meta = json.loads(spark.read.text(f"{vdir}/{_MARKER}").first()["value"])
+    paths = meta["tables"]
     tables = {
-        name: spark.read.schema(schema).parquet(f"{vdir}/{name}")
+        name: spark.read.schema(schema).parquet(f"{root}/{paths[name]}")
         for name, schema in schemas.WAREHOUSE.items()
     }
-    extra = {name: spark.read.parquet(f"{vdir}/{name}") for name in meta.get("extra", [])}
-    return Snapshot(root, version, meta.get("mark"), meta.get("resumable", True), Warehouse.from_tables(tables), extra)
+    extra = {name: spark.read.parquet(f"{root}/{paths[name]}") for name in meta.get("extra", [])}
+    snap = Snapshot(root, version, meta.get("mark"), meta.get("resumable", True), Warehouse.from_tables(tables), extra)
+    snap.paths = paths
+    return snap
 
 
 def write_snapshot(
     spark: SparkSession,
     root: str,
-    wh: Warehouse,
+    wh: Warehouse | None,
     *,
     mark: int | None,
     resumable: bool = True,
     extra: dict[str, DataFrame] | None = None,
+    previous: Snapshot | None = None,
 ) -> Snapshot:
     """Write all tables as a new version, then its commit marker.
 
-    The version number follows every existing folder, committed or not, so a
-    write that stopped part way is never reused or read.
+    With ``wh`` None the warehouse tables of ``previous`` are kept by
+    reference and only the ``extra`` tables are written. The version number
+    follows every existing folder, committed or not, so a write that stopped
+    part way is never reused or read.
     """
     existing = _versions(spark, root)
     version = (existing[-1] + 1) if existing else 1
-    vdir = _version_dir(root, version)
+    vname = _version_dir(root, version).rsplit("/", 1)[-1]
+    vdir = f"{root}/{vname}"
     extra = extra or {}
-    for name, df in wh.tables().items():
-        df.select(*schemas.WAREHOUSE[name].names).write.mode("errorifexists").parquet(f"{vdir}/{name}")
+    paths: dict[str, str] = {}
+    if wh is None:
+        if previous is None:
+            raise ValueError("a version without tables needs a previous version")
+        for name in schemas.TABLE_NAMES:
+            paths[name] = previous.paths[name]
+    else:
+        for name, df in wh.tables().items():
+            df.select(*schemas.WAREHOUSE[name].names).write.mode("errorifexists").parquet(f"{vdir}/{name}")
+            paths[name] = f"{vname}/{name}"
     for name, df in extra.items():
         df.write.mode("errorifexists").parquet(f"{vdir}/{name}")
-    meta = json.dumps({"mark": mark, "resumable": resumable, "extra": sorted(extra), "id": uuid.uuid4().hex})
+        paths[name] = f"{vname}/{name}"
+    meta = json.dumps(
+        {"mark": mark, "resumable": resumable, "extra": sorted(extra), "tables": paths, "id": uuid.uuid4().hex}
+    )
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{vdir}/{_MARKER}")
     return read_latest(spark, root)
 
