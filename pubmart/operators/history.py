@@ -79,14 +79,21 @@ def merge_author_history(
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: Materialize = keep_lazy,
+    page_range: tuple[int, int] | None = None,
 ) -> AuthorMerge:
     """Apply author mentions of any number of pages to the affiliation history.
 
     ``mentions`` are staged author rows (``extract_authors``). Pages apply in
     ascending ``batch_id`` order, exactly as if they were merged one by one.
     ``put`` stores intermediate tables (see :class:`pubmart.session.Workspace`);
-    each of them is read several times by the later steps.
+    each of them is read several times by the later steps. ``page_range``,
+    the smallest and largest page of the mentions when known, lets the
+    ordered scans skip their bucket step when the range fits in one bucket.
     """
+    seq_range = rev_range = None
+    if page_range is not None:
+        seq_range = (min(_STATE_ORDER, page_range[0]), page_range[1])
+        rev_range = (-page_range[1], -page_range[0])
     first = first_mentions(mentions)
     states = author_states(existing_authors, first)
 
@@ -116,7 +123,9 @@ def merge_author_history(
         )
     )
     seq = put("author_sequence", seq)
-    seq = last_non_null_before(seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size)
+    seq = last_non_null_before(
+        seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size, order_range=seq_range
+    )
     is_mention = F.col("seq_order") != _STATE_ORDER
     opens_flag = is_mention & (
         F.col("prev_inst").isNull()
@@ -125,7 +134,10 @@ def merge_author_history(
     seq = put("author_sequence_flagged", seq.withColumn("opens", opens_flag).drop("prev_inst", "inst"))
 
     opens = seq.filter("opens").drop("opens", "state_key", "seq_order")
-    keyed = put("author_versions_opened", number_new_versions(existing_authors, opens, bucket_size=bucket_size))
+    keyed = put(
+        "author_versions_opened",
+        number_new_versions(existing_authors, opens, bucket_size=bucket_size, page_range=page_range),
+    )
 
     # Forward-fill the current key over every counted mention.
     filled = (
@@ -138,7 +150,14 @@ def merge_author_history(
         .select("author_id", "seq_order", "key_value")
     )
     filled = last_non_null_before(
-        filled, ["author_id"], "seq_order", "key_value", "key_after", inclusive=True, bucket_size=bucket_size
+        filled,
+        ["author_id"],
+        "seq_order",
+        "key_value",
+        "key_after",
+        inclusive=True,
+        bucket_size=bucket_size,
+        order_range=seq_range,
     )
     key_after_page = put(
         "author_key_after_page",
@@ -152,7 +171,7 @@ def merge_author_history(
         "start", F.struct(F.col("pub_date").alias("d"))
     )
     versions = last_non_null_before(
-        versions, ["author_id"], "rev_order", "start", "next_start", bucket_size=bucket_size
+        versions, ["author_id"], "rev_order", "start", "next_start", bucket_size=bucket_size, order_range=rev_range
     )
     new_rows = versions.select(
         "author_key",
@@ -189,7 +208,11 @@ def merge_author_history(
 
 
 def number_new_versions(
-    existing_authors: DataFrame, opens: DataFrame, *, bucket_size: int = DEFAULT_BUCKET_SIZE
+    existing_authors: DataFrame,
+    opens: DataFrame,
+    *,
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
+    page_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Give opening mentions consecutive keys after the largest stored key.
 
@@ -198,7 +221,9 @@ def number_new_versions(
     """
     base = existing_authors.select(F.coalesce(F.max("author_key"), F.lit(0)).cast("long")).scalar()
     per_page = opens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = exclusive_running_sum(per_page, "batch_id", "n", "offset", bucket_size=bucket_size).select(
+    offsets = exclusive_running_sum(
+        per_page, "batch_id", "n", "offset", bucket_size=bucket_size, order_range=page_range
+    ).select(
         "batch_id", "offset"
     )
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy("pos", "authorship_index"))

@@ -99,6 +99,7 @@ def build_warehouse(
     citations: str = "loaded",
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: history.Materialize = keep_lazy,
+    page_range: tuple[int, int] | None = None,
 ) -> tuple[Warehouse, history.AuthorMerge]:
     """The seven merged tables after applying the staged pages.
 
@@ -108,7 +109,7 @@ def build_warehouse(
     if citations not in CITATION_RULES:
         raise ValueError(f"citations must be one of {CITATION_RULES}")
     authors = history.merge_author_history(
-        existing.dim_authors, staging.mentions, bucket_size=bucket_size, put=put
+        existing.dim_authors, staging.mentions, bucket_size=bucket_size, put=put, page_range=page_range
     )
     last = F.col("is_last_copy")
     if citations == "loaded":
@@ -196,10 +197,23 @@ def plan_load(
     workspace = workspace or Workspace(spark)
     sl = slice_feed(records, pages, target=target)
     staging = Staging(workspace.put("classified_records", classify(sl.records, prefix)), prefix)
-    wh, _ = build_warehouse(existing, staging, citations=citations, bucket_size=bucket_size, put=workspace.put)
+    wh, _ = build_warehouse(
+        existing,
+        staging,
+        citations=citations,
+        bucket_size=bucket_size,
+        put=workspace.put,
+        page_range=page_range(staging.classified),
+    )
     return wh, staging
 
 
+def page_range(records: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest page of ``records`` (None when empty), one small job."""
+    row = records.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
 def apply_pages(
     spark: SparkSession,
     root: str,
@@ -224,10 +238,10 @@ def apply_pages(
     workspace = Workspace(spark)
     classified = workspace.put("classified_records", classify(records, prefix))
     staging = Staging(classified, prefix)
-    last_page = classified.agg(F.max("batch_id")).first()[0]
-    mark = base.mark if last_page is None else last_page
+    pages = page_range(classified)
+    mark = base.mark if pages is None else pages[1]
     wh, _ = build_warehouse(
-        base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put
+        base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put, page_range=pages
     )
     tables = {"rejected_records": staging.rejected, **(extra or {})}
     return write_snapshot(spark, root, wh, mark=mark, resumable=resumable, extra=tables)
