@@ -17,7 +17,7 @@ from pubmart.operators import bridges, extract, history, merge, normalize
 from pubmart.operators.cascade import cascade_delete as _cascade_delete
 from pubmart.plans import analytics, quality
 from pubmart.plans import load as loading
-from pubmart.session import new_run_dir
+from pubmart.session import Workspace, new_run_dir
 from pubmart.sources import feed
 from pubmart.sources.warehouse import (
     Snapshot,
@@ -163,9 +163,15 @@ def merge_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _author_merge(spark: SparkSession, data_dir: str) -> tuple[history.AuthorMerge, loading.Staging, Warehouse]:
+    """Author history merge of the cut feed into the snapshot, steps written to a workspace."""
     wh = read_snapshot(spark, data_dir)
-    staging = staged_cut_feed(spark, data_dir)
-    return history.merge_author_history(wh.dim_authors, staging.mentions), staging, wh
+    workspace = Workspace(spark)
+    classified = workspace.put("classified_records", loading.classify(cut_feed_records(spark, data_dir)))
+    staging = loading.Staging(classified)
+    merged = history.merge_author_history(
+        wh.dim_authors, staging.mentions, put=workspace.put, page_range=loading.page_range(classified)
+    )
+    return merged, staging, wh
 
 
 def scd2_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,127 @@
+"""Analytical queries against their reference SQL, run by DuckDB on the same files."""
+
+import math
+
+import duckdb
+import pytest
+
+from conftest import multiset
+from pubmart.plans import analytics
+from pubmart.sources.warehouse import SNAPSHOT_FILES, read_snapshot_files
+
+CASES = {
+    "table_counts": (lambda wh: analytics.table_counts(wh), analytics.TABLE_COUNTS_SQL, True),
+    "top_cited_works": (lambda wh: analytics.top_cited_works(wh.fact_works), analytics.TOP_CITED_WORKS_SQL, True),
+    "uncited_works": (lambda wh: analytics.uncited_works(wh.fact_works), analytics.UNCITED_WORKS_SQL, False),
+    "top_concepts": (
+        lambda wh: analytics.top_concepts(wh.bridge_work_concepts, wh.dim_concepts),
+        analytics.TOP_CONCEPTS_SQL,
+        True,
+    ),
+    "concept_levels": (
+        lambda wh: analytics.concept_levels(wh.bridge_work_concepts, wh.dim_concepts),
+        analytics.CONCEPT_LEVELS_SQL,
+        True,
+    ),
+    "top_institutions": (
+        lambda wh: analytics.top_institutions(wh.dim_authors, wh.dim_institutions),
+        analytics.TOP_INSTITUTIONS_SQL,
+        True,
+    ),
+    "institution_countries": (
+        lambda wh: analytics.institution_countries(wh.dim_institutions),
+        analytics.INSTITUTION_COUNTRIES_SQL,
+        True,
+    ),
+    "author_changes": (lambda wh: analytics.author_changes(wh.dim_authors), analytics.AUTHOR_CHANGES_SQL, True),
+    "authors_with_history": (
+        lambda wh: analytics.authors_with_history(wh.dim_authors),
+        analytics.AUTHORS_WITH_HISTORY_SQL,
+        True,
+    ),
+    "most_coauthored_works": (
+        lambda wh: analytics.most_coauthored_works(wh.fact_works, wh.bridge_work_authors),
+        analytics.MOST_COAUTHORED_WORKS_SQL,
+        True,
+    ),
+    "avg_authors_per_work": (
+        lambda wh: analytics.avg_authors_per_work(wh.bridge_work_authors),
+        analytics.AVG_AUTHORS_PER_WORK_SQL,
+        False,
+    ),
+    "top_inbound_citations": (
+        lambda wh: analytics.top_inbound_citations(wh.fact_works, wh.bridge_work_citations),
+        analytics.TOP_INBOUND_CITATIONS_SQL,
+        True,
+    ),
+    "works_missing_title": (
+        lambda wh: analytics.works_missing_title(wh.fact_works),
+        analytics.WORKS_MISSING_TITLE_SQL,
+        False,
+    ),
+    "unaffiliated_authors": (
+        lambda wh: analytics.unaffiliated_authors(wh.dim_authors),
+        analytics.UNAFFILIATED_AUTHORS_SQL,
+        False,
+    ),
+    "works_without_authors": (
+        lambda wh: analytics.works_without_authors(wh.fact_works, wh.bridge_work_authors),
+        analytics.WORKS_WITHOUT_AUTHORS_SQL,
+        False,
+    ),
+    "works_without_concepts": (
+        lambda wh: analytics.works_without_concepts(wh.fact_works, wh.bridge_work_concepts),
+        analytics.WORKS_WITHOUT_CONCEPTS_SQL,
+        False,
+    ),
+    "works_at_institution": (
+        lambda wh: analytics.works_at_institution(wh.dim_authors, wh.bridge_work_authors, wh.fact_works),
+        analytics.WORKS_AT_INSTITUTION_SQL,
+        False,
+    ),
+    "works_per_author_version": (
+        lambda wh: analytics.works_per_author_version(wh.dim_authors, wh.bridge_work_authors),
+        analytics.WORKS_PER_AUTHOR_VERSION_SQL,
+        False,
+    ),
+}
+
+
+def _duck(folder, sql):
+    con = duckdb.connect()
+    for file in SNAPSHOT_FILES.values():
+        con.execute(f"CREATE VIEW {file} AS SELECT * FROM read_parquet('{folder}/{file}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return [dict(zip(cols, r)) for r in cur.fetchall()], cols
+
+
+def _norm(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 9)
+    return v
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, sf, name):
+    folder = f"{data_root}/{sf}"
+    query, sql, ordered = CASES[name]
+    df = query(read_snapshot_files(spark, folder))
+    got = [{k: _norm(v) for k, v in r.asDict().items()} for r in df.collect()]
+    want, cols = _duck(folder, sql)
+    want = [{k: _norm(v) for k, v in r.items()} for r in want]
+    assert df.columns == cols
+    if ordered:
+        assert [tuple(r[c] for c in cols) for r in got] == [tuple(r[c] for c in cols) for r in want]
+    else:
+        assert multiset(got, cols) == multiset(want, cols)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_trends_match_reference_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    df = analytics.publication_trends(read_snapshot_files(spark, folder).fact_works, as_of_year=2017)
+    want, cols = _duck(folder, analytics.publication_trends_sql(2017))
+    assert [tuple(r) for r in df.collect()] == [tuple(r[c] for c in cols) for r in want]
+    assert df.count() > 0
