@@ -283,6 +283,11 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_fresh(spark, data_dir).warehouse.fact_works
 
 
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the full load quarantined, with the first reason, as committed."""
+    return _load_fresh(spark, data_dir).extra["rejected_records"]
+
+
 def load_dim_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliation history a full load writes."""
     return _plan_fresh(spark, data_dir).dim_authors

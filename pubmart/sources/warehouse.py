@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,6 +174,20 @@ def read_latest(spark: SparkSession, root: str) -> Snapshot | None:
     return snap
 
 
+def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write the tables as concurrent Spark jobs; fail if any write fails.
+
+    The jobs share the cluster, so small tables do not wait for large ones.
+    """
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for future in [pool.submit(write, item) for item in tables.items()]:
+            future.result()
+
+
 def write_snapshot(
     spark: SparkSession,
     root: str,
@@ -196,18 +211,18 @@ def write_snapshot(
     vdir = f"{root}/{vname}"
     extra = extra or {}
     paths: dict[str, str] = {}
+    if wh is None and previous is not None:
+        for name in schemas.TABLE_NAMES:
+            paths[name] = previous.paths[name]
+    outputs = dict(extra)
     if wh is None:
         if previous is None:
             raise ValueError("a version without tables needs a previous version")
-        for name in schemas.TABLE_NAMES:
-            paths[name] = previous.paths[name]
     else:
         for name, df in wh.tables().items():
-            df.select(*schemas.WAREHOUSE[name].names).write.mode("errorifexists").parquet(f"{vdir}/{name}")
-            paths[name] = f"{vname}/{name}"
-    for name, df in extra.items():
-        df.write.mode("errorifexists").parquet(f"{vdir}/{name}")
-        paths[name] = f"{vname}/{name}"
+            outputs[name] = df.select(*schemas.WAREHOUSE[name].names)
+    _write_all(outputs, vdir)
+    paths.update({name: f"{vname}/{name}" for name in outputs})
     meta = json.dumps(
         {"mark": mark, "resumable": resumable, "extra": sorted(extra), "tables": paths, "id": uuid.uuid4().hex}
     )
