@@ -21,7 +21,7 @@ def link_citations_batch(existing: DataFrame, last_copy_refs: DataFrame, accepte
 
     Works of the warehouse or of other pages do not count.
     """
-    same_page = accepted.select(F.col("work_id").alias("cited_work_id"), "batch_id")
+    same_page = accepted.select(F.col("work_id").alias("cited_work_id"), "batch_id").distinct()
     kept = last_copy_refs.join(same_page, ["cited_work_id", "batch_id"], "left_semi")
     return existing.select("citing_work_id", "cited_work_id").unionByName(_edges(kept)).distinct()
 

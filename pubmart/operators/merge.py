@@ -106,8 +106,13 @@ def merge_works(existing: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def current_authors(existing_authors: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Current stored versions of every author the mentions name."""
-    ids = mentions.select("author_id")
+    """Current stored versions of every author the mentions name.
+
+    The mentioned ids are de-duplicated first, so a very frequent author is
+    combined on every partition before the shuffle instead of arriving once
+    per mention at the join.
+    """
+    ids = mentions.select("author_id").distinct()
     return existing_authors.filter(F.col("is_current")).join(ids, "author_id", "left_semi").select(
         *existing_authors.columns
     )
