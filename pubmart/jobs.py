@@ -324,9 +324,22 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_report(records, pages)
 
 
-def demo_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first 1,000 records into a new warehouse; its table sizes."""
-    snap = _load_fresh(spark, data_dir, target=1000)
+def demo_load(spark: SparkSession, data_dir: str, target: int = 1000) -> DataFrame:
+    """Load the first 1,000 records into a new warehouse; its table sizes.
+
+    The per-page progress of the load and five authors with more than one
+    version are committed beside the warehouse as ``load_report`` and
+    ``authors_with_history``.
+    """
+    records, pages = read_feed(spark, data_dir)
+    root = new_run_dir(spark, "demo")
+    snap = loading.load_warehouse(spark, records, pages, root, target=target)
+    extra = {
+        **snap.extra,
+        "load_report": loading.load_report(records, pages, target=target),
+        "authors_with_history": analytics.authors_with_history(snap.warehouse.dim_authors, 5),
+    }
+    snap = write_snapshot(spark, root, None, mark=snap.mark, resumable=snap.resumable, extra=extra, previous=snap)
     return analytics.table_counts(snap.warehouse)
 
 

@@ -239,11 +239,16 @@ def apply_pages(
     classified = workspace.put("classified_records", classify(records, prefix))
     staging = Staging(classified, prefix)
     pages = page_range(classified)
-    mark = base.mark if pages is None else pages[1]
+    tables = {"rejected_records": staging.rejected, **(extra or {})}
+    if pages is None:
+        # No page to apply: the tables stay exactly as they are.
+        if base.paths:
+            return write_snapshot(spark, root, None, mark=base.mark, resumable=resumable, extra=tables, previous=base)
+        return write_snapshot(spark, root, base.warehouse, mark=base.mark, resumable=resumable, extra=tables)
+    mark = pages[1]
     wh, _ = build_warehouse(
         base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put, page_range=pages
     )
-    tables = {"rejected_records": staging.rejected, **(extra or {})}
     return write_snapshot(spark, root, wh, mark=mark, resumable=resumable, extra=tables)
 
 

@@ -90,3 +90,16 @@ def test_resume_stops_at_target(spark):
     create_warehouse(spark, root)
     snap = loading.resume_load(spark, records, pages, root, target=3)
     assert snap.mark == 1 and snap.warehouse.fact_works.count() == 3
+
+
+def test_empty_feed_changes_nothing(spark, data_root):
+    from pubmart.sources.warehouse import Snapshot, read_snapshot_files
+
+    folder = f"{data_root}/odd"
+    stored = read_snapshot_files(spark, folder)
+    records, pages = frames(spark, *golden())
+    root = _store()
+    base = Snapshot(root, 0, None, True, stored)
+    snap = loading.apply_pages(spark, root, records.limit(0), base=base)
+    for name, df in stored.tables().items():
+        assert multiset(snap.warehouse.tables()[name].collect(), df.columns) == multiset(df.collect(), df.columns)
