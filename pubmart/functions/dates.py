@@ -28,3 +28,14 @@ def resolve_date(date_text: Column, year: Column) -> Column:
     )
     from_year = F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
     return F.coalesce(parsed, from_year, F.lit(UNKNOWN_DATE))
+
+
+# The same rule in portable SQL, for a date text {t} and a year {y}.
+RESOLVE_DATE_SQL = (
+    "COALESCE(CASE WHEN regexp_full_match(substr({t}, 1, 10), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+    "AND TRY_CAST(split_part(substr({t}, 1, 10), '-', 1) AS INTEGER) >= 1 "
+    "THEN TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(split_part(substr({t}, 1, 10), '-', 1) AS INTEGER), "
+    "TRY_CAST(split_part(substr({t}, 1, 10), '-', 2) AS INTEGER), "
+    "TRY_CAST(split_part(substr({t}, 1, 10), '-', 3) AS INTEGER)) AS DATE) END, "
+    "CASE WHEN {y} BETWEEN 1 AND 9999 THEN make_date({y}, 1, 1) END, DATE '1900-01-01')"
+)

@@ -24,3 +24,15 @@ def clean_id(raw: Column, prefix: str = DEFAULT_ID_PREFIX) -> Column:
         stripped.startswith(prefix), F.substring_index(stripped, "/", -1)
     ).otherwise(stripped)
     return F.when(short != "", short)
+
+
+# The same rule in portable SQL, for a value written in place of {x}: strip
+# Unicode white space, shorten prefixed ids, empty becomes null.
+CLEAN_ID_SQL = (
+    "NULLIF(CASE WHEN starts_with(regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+"
+    "|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g'), 'https://ids.example/') "
+    "THEN regexp_extract(regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+"
+    "|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g'), '[^/]*$', 0) "
+    "ELSE regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+"
+    "|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g') END, '')"
+)

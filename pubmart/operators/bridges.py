@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubmart.operators.extract import STAGING_CTE
+
 
 def link_concepts(existing: DataFrame, last_copy_concepts: DataFrame) -> DataFrame:
     """Work-concept bridge with the concepts of each page's last copy of a work."""
@@ -45,3 +47,46 @@ def link_citations_loaded(
     loaded = first_loaded_page(existing_works, accepted).withColumnRenamed("work_id", "cited_work_id")
     kept = last_copy_refs.join(loaded, "cited_work_id").filter(F.col("loaded_from") <= F.col("batch_id"))
     return existing.select("citing_work_id", "cited_work_id").unionByName(_edges(kept)).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# Portable SQL over the feed and the stored bridges.
+
+LINK_CONCEPTS_SQL = (
+    STAGING_CTE
+    + """
+SELECT DISTINCT work_id, concept_id FROM (
+  SELECT work_id, concept_id FROM wh_work_concepts
+  UNION ALL
+  SELECT c.work_id, c.concept_id FROM concept_rows c
+  JOIN last_copy l ON l.batch_id = c.batch_id AND l.work_id = c.work_id AND l.pos = c.pos
+)
+"""
+)
+
+LINK_CITATIONS_BATCH_SQL = (
+    STAGING_CTE
+    + """
+SELECT DISTINCT citing_work_id, cited_work_id FROM (
+  SELECT citing_work_id, cited_work_id FROM wh_citations
+  UNION ALL
+  SELECT r.work_id, r.cited_work_id FROM ref_rows r
+  JOIN last_copy l ON l.batch_id = r.batch_id AND l.work_id = r.work_id AND l.pos = r.pos
+  WHERE EXISTS (SELECT 1 FROM accepted a WHERE a.work_id = r.cited_work_id AND a.batch_id = r.batch_id)
+)
+"""
+)
+
+LINK_CITATIONS_LOADED_SQL = (
+    STAGING_CTE
+    + """
+SELECT DISTINCT citing_work_id, cited_work_id FROM (
+  SELECT citing_work_id, cited_work_id FROM wh_citations
+  UNION ALL
+  SELECT r.work_id, r.cited_work_id FROM ref_rows r
+  JOIN last_copy l ON l.batch_id = r.batch_id AND l.work_id = r.work_id AND l.pos = r.pos
+  WHERE r.cited_work_id IN (SELECT work_id FROM wh_works)
+     OR EXISTS (SELECT 1 FROM accepted a WHERE a.work_id = r.cited_work_id AND a.batch_id <= r.batch_id)
+)
+"""
+)

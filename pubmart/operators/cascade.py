@@ -33,3 +33,22 @@ def blocked_institution_deletes(wh: Warehouse, institution_ids: DataFrame) -> Da
     """Institutions among ``institution_ids`` that an author version still references."""
     used = wh.dim_authors.select("institution_id").filter(F.col("institution_id").isNotNull())
     return institution_ids.select("institution_id").distinct().join(used, "institution_id", "left_semi")
+
+
+# Portable SQL over the stored warehouse: table sizes before and after deleting
+# the works whose type is 'retraction'.
+CASCADE_DELETE_SQL = """
+WITH d AS (SELECT DISTINCT work_id FROM wh_works WHERE type = 'retraction')
+SELECT 'fact_works' AS table_name, (SELECT COUNT(*) FROM wh_works) AS rows_before,
+       (SELECT COUNT(*) FROM wh_works WHERE work_id NOT IN (SELECT work_id FROM d)) AS rows_after
+UNION ALL SELECT 'dim_authors', (SELECT COUNT(*) FROM wh_authors), (SELECT COUNT(*) FROM wh_authors)
+UNION ALL SELECT 'dim_institutions', (SELECT COUNT(*) FROM wh_institutions), (SELECT COUNT(*) FROM wh_institutions)
+UNION ALL SELECT 'dim_concepts', (SELECT COUNT(*) FROM wh_concepts), (SELECT COUNT(*) FROM wh_concepts)
+UNION ALL SELECT 'bridge_work_authors', (SELECT COUNT(*) FROM wh_work_authors),
+  (SELECT COUNT(*) FROM wh_work_authors WHERE work_id NOT IN (SELECT work_id FROM d))
+UNION ALL SELECT 'bridge_work_concepts', (SELECT COUNT(*) FROM wh_work_concepts),
+  (SELECT COUNT(*) FROM wh_work_concepts WHERE work_id NOT IN (SELECT work_id FROM d))
+UNION ALL SELECT 'bridge_work_citations', (SELECT COUNT(*) FROM wh_citations),
+  (SELECT COUNT(*) FROM wh_citations
+   WHERE citing_work_id NOT IN (SELECT work_id FROM d) AND cited_work_id NOT IN (SELECT work_id FROM d))
+"""

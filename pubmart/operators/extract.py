@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubmart.functions import DEFAULT_ID_PREFIX, clean_id, two_letter_country
+from pubmart.functions.ids import CLEAN_ID_SQL
+from pubmart.operators.normalize import ACCEPTED_CTE, ACCEPTED_TARGET_CTE
 
 
 def _explode_first_occurrences(
@@ -164,3 +166,107 @@ def dedupe_entities(accepted: DataFrame, prefix: str = DEFAULT_ID_PREFIX) -> Dat
         F.col("concept_index").alias("first_index"),
     )
     return institutions.unionByName(authors).unionByName(concepts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Portable SQL over work_records and feed_pages: staging of accepted records.
+
+
+def _staging_cte(accepted_cte: str) -> str:
+    """Common tables of staged rows: ``inst_rows``, ``author_rows``, ``concept_rows``,
+    ``ref_rows``, and ``last_copy`` (the last accepted copy of a work in a page).
+    """
+    return (
+        accepted_cte
+        + f""",
+authorship AS (
+  SELECT batch_id, pos, work_id, pub_date, unnest(authorships) AS a,
+         CAST(generate_subscripts(authorships, 1) - 1 AS INTEGER) AS authorship_index
+  FROM accepted
+),
+inst_all AS (
+  SELECT batch_id, pos, authorship_index, {CLEAN_ID_SQL.format(x="a.institutions[1].id")} AS institution_id,
+         a.institutions[1].display_name AS display_name, a.institutions[1].ror AS ror,
+         NULLIF(substr(a.institutions[1].country_code, 1, 2), '') AS country_code, a.institutions[1].type AS type
+  FROM authorship
+),
+inst_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, pos, institution_id ORDER BY authorship_index) AS rn
+    FROM inst_all WHERE institution_id IS NOT NULL
+  ) WHERE rn = 1
+),
+author_all AS (
+  SELECT batch_id, pos, work_id, authorship_index, {CLEAN_ID_SQL.format(x="a.author.id")} AS author_id,
+         a.author.display_name AS display_name, {CLEAN_ID_SQL.format(x="a.institutions[1].id")} AS institution_id,
+         pub_date
+  FROM authorship
+),
+author_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, pos, author_id ORDER BY authorship_index) AS rn
+    FROM author_all WHERE author_id IS NOT NULL
+  ) WHERE rn = 1
+),
+concept_all AS (
+  SELECT batch_id, pos, work_id, CAST(concept_index AS INTEGER) AS concept_index,
+         {CLEAN_ID_SQL.format(x="c.id")} AS concept_id, c.display_name AS display_name, c.level AS level
+  FROM (SELECT batch_id, pos, work_id, unnest(concepts) AS c, generate_subscripts(concepts, 1) - 1 AS concept_index
+        FROM accepted)
+),
+concept_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, pos, concept_id ORDER BY concept_index) AS rn
+    FROM concept_all WHERE concept_id IS NOT NULL
+  ) WHERE rn = 1
+),
+ref_all AS (
+  SELECT batch_id, pos, work_id, {CLEAN_ID_SQL.format(x="r")} AS cited_work_id, i
+  FROM (SELECT batch_id, pos, work_id, unnest(referenced_works) AS r, generate_subscripts(referenced_works, 1) AS i
+        FROM accepted)
+),
+ref_rows AS (
+  SELECT batch_id, pos, work_id, cited_work_id,
+         CAST(row_number() OVER (PARTITION BY batch_id, pos ORDER BY i) - 1 AS INTEGER) AS ref_index
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, pos, cited_work_id ORDER BY i) AS rn
+    FROM ref_all WHERE cited_work_id IS NOT NULL
+  ) WHERE rn = 1
+),
+last_copy AS (
+  SELECT batch_id, work_id, MAX(pos) AS pos FROM accepted GROUP BY batch_id, work_id
+)
+"""
+    )
+
+
+# Over the whole cut feed, and over its first 500,000 records.
+STAGING_CTE = _staging_cte(ACCEPTED_CTE)
+STAGING_TARGET_CTE = _staging_cte(ACCEPTED_TARGET_CTE)
+
+EXTRACT_INSTITUTIONS_SQL = STAGING_CTE + "SELECT * FROM inst_rows"
+
+EXTRACT_AUTHORS_SQL = (
+    STAGING_CTE
+    + "SELECT batch_id, pos, authorship_index, author_id, display_name, institution_id, pub_date FROM author_rows"
+)
+
+EXTRACT_CONCEPTS_SQL = (
+    STAGING_CTE + "SELECT batch_id, pos, concept_index, concept_id, display_name, level FROM concept_rows"
+)
+
+EXTRACT_REFERENCES_SQL = STAGING_CTE + "SELECT batch_id, pos, work_id, cited_work_id, ref_index FROM ref_rows"
+
+LAST_DELIVERY_SQL = (
+    ACCEPTED_CTE
+    + "SELECT batch_id, work_id, MAX(pos) AS pos, COUNT(*) AS copies FROM accepted GROUP BY batch_id, work_id"
+)
+
+DEDUPE_ENTITIES_SQL = (
+    STAGING_CTE
+    + """
+SELECT batch_id, pos, 'institution' AS kind, institution_id AS entity_id, authorship_index AS first_index FROM inst_rows
+UNION ALL SELECT batch_id, pos, 'author', author_id, authorship_index FROM author_rows
+UNION ALL SELECT batch_id, pos, 'concept', concept_id, concept_index FROM concept_rows
+"""
+)

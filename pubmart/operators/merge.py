@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubmart.operators.extract import STAGING_CTE
+
 
 def first_seen(staged: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The first staged row of each ``key`` in ``order``, nulls included.
@@ -116,3 +118,77 @@ def current_authors(existing_authors: DataFrame, mentions: DataFrame) -> DataFra
     return existing_authors.filter(F.col("is_current")).join(ids, "author_id", "left_semi").select(
         *existing_authors.columns
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Portable SQL over the feed (work_records, feed_pages) and the stored
+# warehouse (wh_institutions, wh_concepts, wh_authors, wh_works).
+
+MERGE_INSTITUTIONS_SQL = (
+    STAGING_CTE
+    + """,
+first_inst AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT institution_id, display_name, ror, country_code, type,
+           row_number() OVER (PARTITION BY institution_id ORDER BY batch_id, pos, authorship_index) AS rn
+    FROM inst_rows
+  ) WHERE rn = 1
+)
+SELECT * FROM wh_institutions
+UNION ALL
+SELECT * FROM first_inst WHERE institution_id NOT IN (SELECT institution_id FROM wh_institutions)
+"""
+)
+
+MERGE_CONCEPTS_SQL = (
+    STAGING_CTE
+    + """,
+first_concept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT concept_id, display_name, level,
+           row_number() OVER (PARTITION BY concept_id ORDER BY batch_id, pos, concept_index) AS rn
+    FROM concept_rows
+  ) WHERE rn = 1
+)
+SELECT * FROM wh_concepts
+UNION ALL
+SELECT * FROM first_concept WHERE concept_id NOT IN (SELECT concept_id FROM wh_concepts)
+"""
+)
+
+CURRENT_AUTHORS_SQL = (
+    STAGING_CTE
+    + "SELECT * FROM wh_authors WHERE is_current AND author_id IN (SELECT author_id FROM author_rows)"
+)
+
+MERGE_WORKS_SQL = (
+    STAGING_CTE
+    + """,
+deliveries AS (
+  SELECT batch_id, pos, work_id, left(chosen_title, 5000) AS title, publication_year,
+         COALESCE(cited_by_count, 0) AS cited_by_count, type
+  FROM accepted
+),
+folded AS (
+  SELECT DISTINCT work_id,
+    first_value(title) OVER w AS first_title,
+    first_value(publication_year) OVER w AS first_year,
+    last_value(cited_by_count) OVER w AS last_count,
+    last_value(type IGNORE NULLS) OVER w AS last_type
+  FROM deliveries
+  WINDOW w AS (PARTITION BY work_id ORDER BY batch_id, pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+old AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY work_id ORDER BY cited_by_count DESC NULLS LAST, title ASC NULLS LAST) AS rn
+    FROM wh_works
+  ) WHERE rn = 1
+)
+SELECT COALESCE(o.work_id, f.work_id) AS work_id,
+  CASE WHEN o.work_id IS NOT NULL THEN o.title ELSE f.first_title END AS title,
+  CASE WHEN o.work_id IS NOT NULL THEN o.publication_year ELSE f.first_year END AS publication_year,
+  CASE WHEN f.work_id IS NOT NULL THEN f.last_count ELSE o.cited_by_count END AS cited_by_count,
+  COALESCE(f.last_type, o.type) AS type
+FROM old o FULL OUTER JOIN folded f ON o.work_id = f.work_id
+"""
+)

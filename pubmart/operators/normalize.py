@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubmart.functions import DEFAULT_ID_PREFIX, chosen_title, clean_id, left, resolve_date
+from pubmart.functions.dates import RESOLVE_DATE_SQL
+from pubmart.functions.ids import CLEAN_ID_SQL
+from pubmart.sources.feed import CUT_FEED_CTE
 
 TITLE_MAX_LENGTH = 5000
 
@@ -139,3 +142,88 @@ def project_works(accepted: DataFrame) -> DataFrame:
         F.coalesce(F.col("cited_by_count"), F.lit(0)).alias("cited_by_count"),
         "type",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Portable SQL over work_records and feed_pages, built on the cut feed.
+
+
+CHOSEN_TITLE_SQL = "COALESCE(NULLIF(title, ''), NULLIF(display_name, ''))"
+
+REJECT_REASON_SQL = f"""CASE
+  WHEN {CLEAN_ID_SQL.format(x="id")} IS NULL THEN 'missing_id'
+  WHEN {CHOSEN_TITLE_SQL} IS NULL THEN 'missing_title'
+  WHEN list_filter(list_transform(authorships, lambda a: CASE WHEN a IS NULL THEN 'null_authorship'
+         WHEN len(a.institutions) > 0 AND a.institutions[1] IS NULL THEN 'null_institution' END),
+         lambda r: r IS NOT NULL)[1] IS NOT NULL
+    THEN list_filter(list_transform(authorships, lambda a: CASE WHEN a IS NULL THEN 'null_authorship'
+         WHEN len(a.institutions) > 0 AND a.institutions[1] IS NULL THEN 'null_institution' END),
+         lambda r: r IS NOT NULL)[1]
+  WHEN len(list_filter(concepts, lambda c: c IS NULL)) > 0 THEN 'null_concept'
+END"""
+
+
+def _accepted_cte(source: str) -> str:
+    """Common tables ``classified`` (``source`` rows with reasons) and ``accepted``."""
+    return (
+        CUT_FEED_CTE
+        + f""",
+classified AS (SELECT *, {REJECT_REASON_SQL} AS reject_reason FROM {source}),
+accepted AS (
+  SELECT *, {CLEAN_ID_SQL.format(x="id")} AS work_id, {CHOSEN_TITLE_SQL} AS chosen_title,
+         {RESOLVE_DATE_SQL.format(t="publication_date", y="publication_year")} AS pub_date
+  FROM classified WHERE reject_reason IS NULL
+)
+"""
+    )
+
+
+# Over the whole cut feed, and over its first 500,000 records.
+ACCEPTED_CTE = _accepted_cte("cut")
+ACCEPTED_TARGET_CTE = _accepted_cte("cut_target")
+
+NORMALIZE_IDS_SQL = (
+    CUT_FEED_CTE
+    + f""",
+authorship AS (SELECT unnest(authorships) AS a FROM cut),
+raw AS (
+  SELECT 'work' AS kind, id AS raw_id FROM cut
+  UNION ALL SELECT 'author', a.author.id FROM authorship
+  UNION ALL SELECT 'institution', i.id FROM (SELECT unnest(a.institutions) AS i FROM authorship)
+  UNION ALL SELECT 'concept', c.id FROM (SELECT unnest(concepts) AS c FROM cut)
+  UNION ALL SELECT 'reference', r FROM (SELECT unnest(referenced_works) AS r FROM cut)
+)
+SELECT DISTINCT kind, raw_id, {CLEAN_ID_SQL.format(x="raw_id")} AS clean_id FROM raw WHERE raw_id IS NOT NULL
+"""
+)
+
+RESOLVE_DATES_SQL = (
+    CUT_FEED_CTE
+    + f"""
+SELECT batch_id, pos, publication_date, publication_year,
+  {RESOLVE_DATE_SQL.format(t="publication_date", y="publication_year")} AS resolved_date
+FROM cut
+"""
+)
+
+VALID_WORKS_SQL = (
+    CUT_FEED_CTE
+    + f"""
+SELECT batch_id, pos, {CLEAN_ID_SQL.format(x="id")} AS work_id, {CHOSEN_TITLE_SQL} AS title
+FROM cut WHERE {CLEAN_ID_SQL.format(x="id")} IS NOT NULL AND {CHOSEN_TITLE_SQL} IS NOT NULL
+"""
+)
+
+QUARANTINE_RECORDS_SQL = (
+    ACCEPTED_CTE
+    + "SELECT batch_id, pos, id, reject_reason AS reason FROM classified WHERE reject_reason IS NOT NULL"
+)
+
+PROJECT_WORKS_SQL = (
+    ACCEPTED_CTE
+    + """
+SELECT batch_id, pos, work_id, left(chosen_title, 5000) AS title, publication_year,
+  COALESCE(cited_by_count, 0) AS cited_by_count, type
+FROM accepted
+"""
+)

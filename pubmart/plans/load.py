@@ -399,3 +399,82 @@ def load_report(
         running.alias("running_total"),
         round_half_up_ratio(running * 100, F.lit(target), 1).alias("pct_of_target"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Portable SQL over work_records and feed_pages for a load into an empty
+# warehouse with the default target (the first 500,000 cut-feed records).
+
+_TARGETED_STAGING_CTE = extract.STAGING_TARGET_CTE
+
+LOAD_DIM_INSTITUTIONS_SQL = (
+    _TARGETED_STAGING_CTE
+    + """
+SELECT institution_id, display_name, ror, country_code, type FROM (
+  SELECT *, row_number() OVER (PARTITION BY institution_id ORDER BY batch_id, pos, authorship_index) AS rn
+  FROM inst_rows
+) WHERE rn = 1
+"""
+)
+
+LOAD_DIM_CONCEPTS_SQL = (
+    _TARGETED_STAGING_CTE
+    + """
+SELECT concept_id, display_name, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY concept_id ORDER BY batch_id, pos, concept_index) AS rn
+  FROM concept_rows
+) WHERE rn = 1
+"""
+)
+
+LOAD_WORK_CONCEPTS_SQL = (
+    _TARGETED_STAGING_CTE
+    + """
+SELECT DISTINCT c.work_id, c.concept_id FROM concept_rows c
+JOIN last_copy l ON l.batch_id = c.batch_id AND l.work_id = c.work_id AND l.pos = c.pos
+"""
+)
+
+LOAD_CITATIONS_SQL = (
+    _TARGETED_STAGING_CTE
+    + """
+SELECT DISTINCT r.work_id AS citing_work_id, r.cited_work_id FROM ref_rows r
+JOIN last_copy l ON l.batch_id = r.batch_id AND l.work_id = r.work_id AND l.pos = r.pos
+WHERE EXISTS (SELECT 1 FROM accepted a WHERE a.work_id = r.cited_work_id AND a.batch_id <= r.batch_id)
+"""
+)
+
+LOAD_WAREHOUSE_SQL = (
+    _TARGETED_STAGING_CTE
+    + """
+SELECT DISTINCT work_id,
+  first_value(left(chosen_title, 5000)) OVER w AS title,
+  first_value(publication_year) OVER w AS publication_year,
+  last_value(COALESCE(cited_by_count, 0)) OVER w AS cited_by_count,
+  last_value(type IGNORE NULLS) OVER w AS type
+FROM accepted
+WINDOW w AS (PARTITION BY work_id ORDER BY batch_id, pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+)
+
+LOAD_REPORT_SQL = (
+    _TARGETED_STAGING_CTE
+    + """,
+per_page AS (
+  SELECT batch_id, COUNT(*) AS records, COUNT(*) FILTER (WHERE reject_reason IS NULL) AS loaded,
+         COUNT(*) FILTER (WHERE reject_reason IS NOT NULL) AS skipped
+  FROM classified GROUP BY batch_id
+),
+firsts AS (SELECT work_id, MIN(batch_id) AS batch_id FROM accepted GROUP BY work_id),
+news AS (SELECT batch_id, COUNT(*) AS new_works FROM firsts GROUP BY batch_id),
+running AS (
+  SELECT p.*, COALESCE(n.new_works, 0) AS new_works,
+         SUM(p.loaded) OVER (ORDER BY p.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+  FROM per_page p LEFT JOIN news n ON n.batch_id = p.batch_id
+)
+SELECT batch_id, records, loaded, skipped, CAST(new_works AS BIGINT) AS new_works,
+       CAST(running_total AS BIGINT) AS running_total,
+       CAST((2000 * running_total + 500000) // (2 * 500000) AS DOUBLE) / 10 AS pct_of_target
+FROM running
+"""
+)

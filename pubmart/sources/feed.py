@@ -174,3 +174,38 @@ def take_target(records: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     count before validation, so rejected ones use up the target too.
     """
     return trim_to(records, target_edge(page_sizes(records), target))
+
+
+# Portable SQL over the tables work_records and feed_pages: the distinct
+# records of the pages kept by the cut, as the common table ``cut``, and the
+# first 500,000 of them as ``cut_target``.
+CUT_FEED_CTE = """
+WITH has_rows AS (SELECT DISTINCT batch_id FROM work_records),
+bounds AS (
+  SELECT MIN(CASE WHEN p.next_cursor IS NULL THEN p.batch_id END) AS e,
+         MIN(CASE WHEN p.result_count = 0 OR h.batch_id IS NULL THEN p.batch_id END) AS z
+  FROM feed_pages p LEFT JOIN has_rows h ON h.batch_id = p.batch_id
+),
+kept AS (
+  SELECT batch_id, file_name, landed_at FROM feed_pages
+  WHERE (batch_id <= (SELECT e FROM bounds) OR (SELECT e FROM bounds) IS NULL)
+    AND (batch_id < (SELECT z FROM bounds) OR (SELECT z FROM bounds) IS NULL)
+),
+cut AS (
+  SELECT DISTINCT ON (batch_id, pos) * FROM work_records
+  WHERE batch_id IN (SELECT batch_id FROM kept)
+),
+cut_target AS (
+  SELECT * EXCLUDE (feed_rank) FROM (
+    SELECT *, row_number() OVER (ORDER BY batch_id, pos) AS feed_rank FROM cut
+  ) WHERE feed_rank <= 500000
+)
+"""
+
+TAKE_TARGET_SQL = CUT_FEED_CTE + "SELECT batch_id, pos, id FROM cut_target"
+
+SELECT_FIELDS_SQL = """
+SELECT DISTINCT ON (batch_id, pos) batch_id, pos, id, title, display_name, publication_year,
+  publication_date, cited_by_count, type, authorships, concepts, referenced_works
+FROM work_records
+"""
