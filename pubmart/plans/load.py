@@ -243,13 +243,16 @@ def apply_pages(
     if pages is None:
         # No page to apply: the tables stay exactly as they are.
         if base.paths:
-            return write_snapshot(spark, root, None, mark=base.mark, resumable=resumable, extra=tables, previous=base)
-        return write_snapshot(spark, root, base.warehouse, mark=base.mark, resumable=resumable, extra=tables)
-    mark = pages[1]
-    wh, _ = build_warehouse(
-        base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put, page_range=pages
-    )
-    return write_snapshot(spark, root, wh, mark=mark, resumable=resumable, extra=tables)
+            snap = write_snapshot(spark, root, None, mark=base.mark, resumable=resumable, extra=tables, previous=base)
+        else:
+            snap = write_snapshot(spark, root, base.warehouse, mark=base.mark, resumable=resumable, extra=tables)
+    else:
+        wh, _ = build_warehouse(
+            base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put, page_range=pages
+        )
+        snap = write_snapshot(spark, root, wh, mark=pages[1], resumable=resumable, extra=tables)
+    workspace.drop()
+    return snap
 
 
 def load_warehouse(

@@ -75,6 +75,14 @@ class Workspace:
         return self.spark.read.parquet(path)
 
 
+    def drop(self) -> None:
+        """Remove this workspace's folder; only call once nothing reads its tables."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(path, True)
+
+
 def keep_lazy(name: str, df):
     """A stand-in for :meth:`Workspace.put` that keeps the plan lazy."""
     return df
