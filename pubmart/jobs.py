@@ -339,7 +339,9 @@ def demo_load(spark: SparkSession, data_dir: str, target: int = 1000) -> DataFra
         "load_report": loading.load_report(records, pages, target=target),
         "authors_with_history": analytics.authors_with_history(snap.warehouse.dim_authors, 5),
     }
-    snap = write_snapshot(spark, root, None, mark=snap.mark, resumable=snap.resumable, extra=extra, previous=snap)
+    snap = write_snapshot(
+        spark, root, None, mark=snap.mark, resumable=snap.resumable, extra=extra, previous=snap, distinct=snap.distinct
+    )
     return analytics.table_counts(snap.warehouse)
 
 

@@ -8,24 +8,50 @@ from pyspark.sql import functions as F
 from pubmart.operators.extract import STAGING_CTE
 
 
+def union_pairs(
+    existing: DataFrame, new: DataFrame, keys: list[str], existing_distinct: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """A bridge after adding ``new`` pairs, as a set, and the rows it gains.
+
+    When ``existing`` is known to hold no repeated pair, the gained rows are
+    the new pairs it lacks, and the bridge is ``existing`` plus those rows:
+    the existing rows are only probed, never re-shuffled or rewritten. Else
+    the whole union is de-duplicated and no separate gain is returned.
+    """
+    existing = existing.select(*keys)
+    new = new.select(*keys)
+    if existing_distinct:
+        gained = new.distinct().join(existing, keys, "left_anti")
+        return existing.unionByName(gained), gained
+    return existing.unionByName(new).distinct(), None
+
+
+def concept_pairs(last_copy_concepts: DataFrame) -> DataFrame:
+    """Work-concept pairs of each page's last copy of a work."""
+    return last_copy_concepts.select("work_id", "concept_id")
+
+
 def link_concepts(existing: DataFrame, last_copy_concepts: DataFrame) -> DataFrame:
     """Work-concept bridge with the concepts of each page's last copy of a work."""
-    new = last_copy_concepts.select("work_id", "concept_id")
-    return existing.select("work_id", "concept_id").unionByName(new).distinct()
+    return union_pairs(existing, concept_pairs(last_copy_concepts), ["work_id", "concept_id"])[0]
 
 
 def _edges(refs: DataFrame) -> DataFrame:
     return refs.select(F.col("work_id").alias("citing_work_id"), "cited_work_id")
 
 
+def same_page_edges(last_copy_refs: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Citations whose cited work is an accepted record of the same page."""
+    same_page = accepted.select(F.col("work_id").alias("cited_work_id"), "batch_id").distinct()
+    return _edges(last_copy_refs.join(same_page, ["cited_work_id", "batch_id"], "left_semi"))
+
+
 def link_citations_batch(existing: DataFrame, last_copy_refs: DataFrame, accepted: DataFrame) -> DataFrame:
     """Citations whose cited work is an accepted record of the same page.
 
     Works of the warehouse or of other pages do not count.
     """
-    same_page = accepted.select(F.col("work_id").alias("cited_work_id"), "batch_id").distinct()
-    kept = last_copy_refs.join(same_page, ["cited_work_id", "batch_id"], "left_semi")
-    return existing.select("citing_work_id", "cited_work_id").unionByName(_edges(kept)).distinct()
+    return union_pairs(existing, same_page_edges(last_copy_refs, accepted), CITATION_KEYS)[0]
 
 
 def first_loaded_page(existing_works: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -35,6 +61,13 @@ def first_loaded_page(existing_works: DataFrame, accepted: DataFrame) -> DataFra
     return stored.unionByName(fed).groupBy("work_id").agg(F.min("batch_id").alias("loaded_from"))
 
 
+def loaded_edges(last_copy_refs: DataFrame, existing_works: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Citations whose cited work is loaded once the citing page is applied."""
+    loaded = first_loaded_page(existing_works, accepted).withColumnRenamed("work_id", "cited_work_id")
+    kept = last_copy_refs.join(loaded, "cited_work_id").filter(F.col("loaded_from") <= F.col("batch_id"))
+    return _edges(kept)
+
+
 def link_citations_loaded(
     existing: DataFrame, last_copy_refs: DataFrame, existing_works: DataFrame, accepted: DataFrame
 ) -> DataFrame:
@@ -44,9 +77,10 @@ def link_citations_loaded(
     record of the same or an earlier page; citations of works first
     delivered later are dropped for good.
     """
-    loaded = first_loaded_page(existing_works, accepted).withColumnRenamed("work_id", "cited_work_id")
-    kept = last_copy_refs.join(loaded, "cited_work_id").filter(F.col("loaded_from") <= F.col("batch_id"))
-    return existing.select("citing_work_id", "cited_work_id").unionByName(_edges(kept)).distinct()
+    return union_pairs(existing, loaded_edges(last_copy_refs, existing_works, accepted), CITATION_KEYS)[0]
+
+
+CITATION_KEYS = ["citing_work_id", "cited_work_id"]
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -235,6 +235,11 @@ def number_new_versions(
     )
 
 
+def author_links(last_copy_mentions: DataFrame, key_after_page: DataFrame) -> DataFrame:
+    """Work-author pairs: each page's last copy of a work to its authors' current versions."""
+    return last_copy_mentions.join(key_after_page, ["author_id", "batch_id"]).select("work_id", "author_key")
+
+
 def link_authors(existing_links: DataFrame, last_copy_mentions: DataFrame, key_after_page: DataFrame) -> DataFrame:
     """Work-author bridge after linking each page's last copies to current versions.
 
@@ -242,7 +247,5 @@ def link_authors(existing_links: DataFrame, last_copy_mentions: DataFrame, key_a
     its own page is applied, by arrival rather than by date. Links only
     accumulate; the result is a set.
     """
-    links = last_copy_mentions.join(key_after_page, ["author_id", "batch_id"]).select(
-        "work_id", "author_key"
-    )
+    links = author_links(last_copy_mentions, key_after_page)
     return existing_links.select("work_id", "author_key").unionByName(links).distinct()

@@ -30,26 +30,33 @@ def first_seen(staged: DataFrame, key: str, order: Sequence[str], columns: Seque
     )
 
 
+def new_entities(existing: DataFrame, staged: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first staged row of every ``key`` that ``existing`` lacks."""
+    first = first_seen(staged, key, order, existing.columns)
+    return first.join(existing.select(key), key, "left_anti")
+
+
 def merge_first_seen(existing: DataFrame, staged: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Insert staged entities whose ``key`` is absent; existing rows never change.
 
     The first staged row of a new key wins for good, even where it carries
     nulls and later mentions carry values.
     """
-    columns = existing.columns
-    first = first_seen(staged, key, order, columns)
-    new = first.join(existing.select(key), key, "left_anti")
-    return existing.unionByName(new)
+    return existing.unionByName(new_entities(existing, staged, key, order))
+
+
+INSTITUTION_ORDER = ["batch_id", "pos", "authorship_index"]
+CONCEPT_ORDER = ["batch_id", "pos", "concept_index"]
 
 
 def merge_institutions(existing: DataFrame, staged: DataFrame) -> DataFrame:
     """Institution dimension after inserting new institutions in arrival order."""
-    return merge_first_seen(existing, staged, "institution_id", ["batch_id", "pos", "authorship_index"])
+    return merge_first_seen(existing, staged, "institution_id", INSTITUTION_ORDER)
 
 
 def merge_concepts(existing: DataFrame, staged: DataFrame) -> DataFrame:
     """Concept dimension after inserting new concepts in arrival order."""
-    return merge_first_seen(existing, staged, "concept_id", ["batch_id", "pos", "concept_index"])
+    return merge_first_seen(existing, staged, "concept_id", CONCEPT_ORDER)
 
 
 def reduce_existing_works(works: DataFrame) -> DataFrame:

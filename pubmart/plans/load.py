@@ -92,7 +92,24 @@ class Staging:
         return extract.extract_references(self.accepted, self.prefix, extra=["is_last_copy"])
 
 
-def build_warehouse(
+BRIDGES = ("bridge_work_authors", "bridge_work_concepts", "bridge_work_citations")
+
+
+@dataclass
+class MergeResult:
+    """The merged warehouse, the author merge, and the rows some tables gain.
+
+    ``gains`` maps a table to the rows it gains over the existing table when
+    the merge only adds rows to it; those tables can be committed by writing
+    the gained rows alone.
+    """
+
+    warehouse: Warehouse
+    authors: history.AuthorMerge
+    gains: dict[str, DataFrame]
+
+
+def merge_staging(
     existing: Warehouse,
     staging: Staging,
     *,
@@ -100,11 +117,14 @@ def build_warehouse(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: history.Materialize = keep_lazy,
     page_range: tuple[int, int] | None = None,
-) -> tuple[Warehouse, history.AuthorMerge]:
+    distinct: frozenset[str] | set[str] = frozenset(),
+) -> MergeResult:
     """The seven merged tables after applying the staged pages.
 
     ``put`` stores the intermediate tables of the author history; with the
-    default the whole result stays one lazy plan.
+    default the whole result stays one lazy plan. ``distinct`` names the
+    existing bridges known to hold no repeated pair, which then only gain
+    rows instead of being de-duplicated as a whole.
     """
     if citations not in CITATION_RULES:
         raise ValueError(f"citations must be one of {CITATION_RULES}")
@@ -112,29 +132,56 @@ def build_warehouse(
         existing.dim_authors, staging.mentions, bucket_size=bucket_size, put=put, page_range=page_range
     )
     last = F.col("is_last_copy")
+    refs = staging.references.filter(last)
     if citations == "loaded":
-        cites = bridges.link_citations_loaded(
-            existing.bridge_work_citations,
-            staging.references.filter(last),
-            existing.fact_works,
-            staging.deliveries,
-        )
+        edges = bridges.loaded_edges(refs, existing.fact_works, staging.deliveries)
     else:
-        cites = bridges.link_citations_batch(
-            existing.bridge_work_citations, staging.references.filter(last), staging.deliveries
-        )
+        edges = bridges.same_page_edges(refs, staging.deliveries)
+    new_pairs = {
+        "bridge_work_authors": (
+            history.author_links(staging.mentions.filter(last), authors.key_after_page),
+            ["work_id", "author_key"],
+        ),
+        "bridge_work_concepts": (bridges.concept_pairs(staging.concepts.filter(last)), ["work_id", "concept_id"]),
+        "bridge_work_citations": (edges, bridges.CITATION_KEYS),
+    }
+    gains: dict[str, DataFrame] = {}
+    merged_bridges = {}
+    for name, (pairs, keys) in new_pairs.items():
+        full, gained = bridges.union_pairs(getattr(existing, name), pairs, keys, name in distinct)
+        merged_bridges[name] = full
+        if gained is not None:
+            gains[name] = gained
+    new_institutions = merge.new_entities(
+        existing.dim_institutions, staging.institutions, "institution_id", merge.INSTITUTION_ORDER
+    )
+    new_concepts = merge.new_entities(existing.dim_concepts, staging.concepts, "concept_id", merge.CONCEPT_ORDER)
+    gains["dim_institutions"] = new_institutions
+    gains["dim_concepts"] = new_concepts
     wh = Warehouse(
-        dim_institutions=merge.merge_institutions(existing.dim_institutions, staging.institutions),
-        dim_concepts=merge.merge_concepts(existing.dim_concepts, staging.concepts),
+        dim_institutions=existing.dim_institutions.unionByName(new_institutions),
+        dim_concepts=existing.dim_concepts.unionByName(new_concepts),
         dim_authors=authors.dim_authors,
         fact_works=merge.merge_works(existing.fact_works, staging.deliveries),
-        bridge_work_authors=history.link_authors(
-            existing.bridge_work_authors, staging.mentions.filter(last), authors.key_after_page
-        ),
-        bridge_work_concepts=bridges.link_concepts(existing.bridge_work_concepts, staging.concepts.filter(last)),
-        bridge_work_citations=cites,
+        **merged_bridges,
+    )
+    return MergeResult(wh, authors, gains)
+
+
+def build_warehouse(
+    existing: Warehouse,
+    staging: Staging,
+    *,
+    citations: str = "loaded",
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
+    put: history.Materialize = keep_lazy,
+    page_range: tuple[int, int] | None = None,
+) -> tuple[Warehouse, history.AuthorMerge]:
+    """The seven merged tables after applying the staged pages (see :func:`merge_staging`)."""
+    result = merge_staging(
+        existing, staging, citations=citations, bucket_size=bucket_size, put=put, page_range=page_range
     )
-    return wh, authors
+    return result.warehouse, result.authors
 
 
 @dataclass
@@ -243,14 +290,39 @@ def apply_pages(
     if pages is None:
         # No page to apply: the tables stay exactly as they are.
         if base.paths:
-            snap = write_snapshot(spark, root, None, mark=base.mark, resumable=resumable, extra=tables, previous=base)
+            snap = write_snapshot(
+                spark,
+                root,
+                None,
+                mark=base.mark,
+                resumable=resumable,
+                extra=tables,
+                previous=base,
+                distinct=base.distinct,
+            )
         else:
             snap = write_snapshot(spark, root, base.warehouse, mark=base.mark, resumable=resumable, extra=tables)
     else:
-        wh, _ = build_warehouse(
-            base.warehouse, staging, citations=citations, bucket_size=bucket_size, put=workspace.put, page_range=pages
+        result = merge_staging(
+            base.warehouse,
+            staging,
+            citations=citations,
+            bucket_size=bucket_size,
+            put=workspace.put,
+            page_range=pages,
+            distinct=base.distinct,
+        )
+        snap = write_snapshot(
+            spark,
+            root,
+            result.warehouse,
+            mark=pages[1],
+            resumable=resumable,
+            extra=tables,
+            previous=base if base.paths else None,
+            appends=result.gains if base.paths else None,
+            distinct={*BRIDGES, "fact_works"},
         )
-        snap = write_snapshot(spark, root, wh, mark=pages[1], resumable=resumable, extra=tables)
     workspace.drop()
     return snap
 

@@ -135,7 +135,9 @@ class Snapshot:
 
     ``mark`` is the last applied page (None for an empty warehouse);
     ``resumable`` is False when the load trimmed its last page to a target.
-    ``extra`` names further tables committed with the version.
+    ``extra`` names further tables committed with the version. ``paths``
+    lists, per table, the folders (relative to the store root) that hold its
+    rows; ``distinct`` names the tables known to hold no repeated row or key.
     """
 
     root: str
@@ -144,7 +146,12 @@ class Snapshot:
     resumable: bool
     warehouse: Warehouse
     extra: dict[str, DataFrame] = field(default_factory=dict)
-    paths: dict[str, str] = field(default_factory=dict)
+    paths: dict[str, list[str]] = field(default_factory=dict)
+    distinct: frozenset[str] = frozenset()
+
+
+# A table made of more folders than this is rewritten as one folder.
+MAX_FOLDERS_PER_TABLE = 32
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -163,15 +170,24 @@ def read_latest(spark: SparkSession, root: str) -> Snapshot | None:
     version = versions[-1]
     vdir = _version_dir(root, version)
     meta = json.loads(spark.read.text(f"{vdir}/{_MARKER}").first()["value"])
-    paths = meta["tables"]
-    tables = {
-        name: spark.read.schema(schema).parquet(f"{root}/{paths[name]}")
-        for name, schema in schemas.WAREHOUSE.items()
-    }
-    extra = {name: spark.read.parquet(f"{root}/{paths[name]}") for name in meta.get("extra", [])}
-    snap = Snapshot(root, version, meta.get("mark"), meta.get("resumable", True), Warehouse.from_tables(tables), extra)
-    snap.paths = paths
-    return snap
+    paths = {name: ([p] if isinstance(p, str) else list(p)) for name, p in meta["tables"].items()}
+
+    def read(name, schema=None):
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*[f"{root}/{p}" for p in paths[name]])
+
+    tables = {name: read(name, schema) for name, schema in schemas.WAREHOUSE.items()}
+    extra = {name: read(name) for name in meta.get("extra", [])}
+    return Snapshot(
+        root,
+        version,
+        meta.get("mark"),
+        meta.get("resumable", True),
+        Warehouse.from_tables(tables),
+        extra,
+        paths,
+        frozenset(meta.get("distinct", [])),
+    )
 
 
 def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
@@ -197,34 +213,54 @@ def write_snapshot(
     resumable: bool = True,
     extra: dict[str, DataFrame] | None = None,
     previous: Snapshot | None = None,
+    appends: dict[str, DataFrame] | None = None,
+    distinct: frozenset[str] | set[str] = frozenset(),
 ) -> Snapshot:
-    """Write all tables as a new version, then its commit marker.
-
-    With ``wh`` None the warehouse tables of ``previous`` are kept by
-    reference and only the ``extra`` tables are written. The version number
-    follows every existing folder, committed or not, so a write that stopped
-    part way is never reused or read.
+    """Write a new version, then its commit marker.
+
+    ``wh`` holds full tables to write. A table named in ``appends`` is not
+    rewritten: only its new rows are written, and the version keeps the
+    folders of ``previous`` for the rest (until the table has more than
+    :data:`MAX_FOLDERS_PER_TABLE` folders; then its full rows from ``wh``
+    are written instead). With ``wh`` None, tables not appended to are kept
+    from ``previous`` by reference. ``distinct`` names the tables written
+    free of repeated rows and keys.
+
+    The version number follows every existing folder, committed or not, so a
+    write that stopped part way is never reused or read.
     """
     existing = _versions(spark, root)
     version = (existing[-1] + 1) if existing else 1
     vname = _version_dir(root, version).rsplit("/", 1)[-1]
     vdir = f"{root}/{vname}"
     extra = extra or {}
-    paths: dict[str, str] = {}
-    if wh is None and previous is not None:
-        for name in schemas.TABLE_NAMES:
-            paths[name] = previous.paths[name]
+    appends = dict(appends or {})
+    if (wh is None or appends) and previous is None:
+        raise ValueError("keeping or appending to tables needs a previous version")
+    paths: dict[str, list[str]] = {}
     outputs = dict(extra)
-    if wh is None:
-        if previous is None:
-            raise ValueError("a version without tables needs a previous version")
-    else:
-        for name, df in wh.tables().items():
-            outputs[name] = df.select(*schemas.WAREHOUSE[name].names)
+    for name in schemas.TABLE_NAMES:
+        columns = schemas.WAREHOUSE[name].names
+        if name in appends and previous.paths.get(name) and len(previous.paths[name]) < MAX_FOLDERS_PER_TABLE:
+            outputs[name] = appends[name].select(*columns)
+            paths[name] = previous.paths[name] + [f"{vname}/{name}"]
+        elif wh is not None:
+            outputs[name] = getattr(wh, name).select(*columns)
+            paths[name] = [f"{vname}/{name}"]
+        else:
+            paths[name] = list(previous.paths[name])
     _write_all(outputs, vdir)
-    paths.update({name: f"{vname}/{name}" for name in outputs})
+    for name in extra:
+        paths[name] = [f"{vname}/{name}"]
     meta = json.dumps(
-        {"mark": mark, "resumable": resumable, "extra": sorted(extra), "tables": paths, "id": uuid.uuid4().hex}
+        {
+            "mark": mark,
+            "resumable": resumable,
+            "extra": sorted(extra),
+            "tables": paths,
+            "distinct": sorted(distinct),
+            "id": uuid.uuid4().hex,
+        }
     )
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{vdir}/{_MARKER}")
     return read_latest(spark, root)
@@ -235,4 +271,4 @@ def create_warehouse(spark: SparkSession, root: str) -> Snapshot:
     latest = read_latest(spark, root)
     if latest is not None:
         return latest
-    return write_snapshot(spark, root, Warehouse.empty(spark), mark=None)
+    return write_snapshot(spark, root, Warehouse.empty(spark), mark=None, distinct=set(schemas.TABLE_NAMES))

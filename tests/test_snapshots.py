@@ -103,3 +103,19 @@ def test_empty_feed_changes_nothing(spark, data_root):
     snap = loading.apply_pages(spark, root, records.limit(0), base=base)
     for name, df in stored.tables().items():
         assert multiset(snap.warehouse.tables()[name].collect(), df.columns) == multiset(df.collect(), df.columns)
+
+
+def test_later_loads_append_to_set_tables(spark):
+    records, pages = frames(spark, *golden())
+    root = _store()
+    sl = loading.slice_feed(records, pages, target=None).records
+    first = loading.apply_pages(spark, root, sl.filter("batch_id <= 0"))
+    second = loading.apply_pages(spark, root, sl.filter("batch_id = 1"))
+    for name in ["bridge_work_authors", "bridge_work_concepts", "bridge_work_citations", "dim_institutions", "dim_concepts"]:
+        assert second.paths[name][:-1] == first.paths[name], name
+    assert len(second.paths["fact_works"]) == 1 and len(second.paths["dim_authors"]) == 1
+    third = loading.apply_pages(spark, root, sl.filter("batch_id = 2"))
+    whole = loading.plan_load(spark, records, pages)[0]
+    for name, df in whole.tables().items():
+        got = third.warehouse.tables()[name]
+        assert multiset(got.collect(), df.columns) == multiset(df.collect(), df.columns), name
