@@ -11,6 +11,9 @@ DEFAULT_ID_PREFIX = "https://ids.example/"
 # Leading or trailing Unicode white space (tabs, line breaks, no-break spaces...).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# One white-space character; only ids that start or end with one need stripping.
+_SPACE_CHAR = r"(?U)^\s$"
+
 
 def clean_id(raw: Column, prefix: str = DEFAULT_ID_PREFIX) -> Column:
     """Short clean form of a raw id, or null when nothing usable remains.
@@ -19,7 +22,8 @@ def clean_id(raw: Column, prefix: str = DEFAULT_ID_PREFIX) -> Column:
     ``prefix`` (exact, case-sensitive) keeps only the text after its last
     ``/``; any other value passes unchanged. An empty result is null.
     """
-    stripped = F.regexp_replace(raw, _EDGE_SPACE, "")
+    padded = F.substring(raw, 1, 1).rlike(_SPACE_CHAR) | F.substring(raw, -1, 1).rlike(_SPACE_CHAR)
+    stripped = F.when(padded, F.regexp_replace(raw, _EDGE_SPACE, "")).otherwise(raw)
     short = F.when(
         stripped.startswith(prefix), F.substring_index(stripped, "/", -1)
     ).otherwise(stripped)

@@ -122,7 +122,9 @@ def merge_author_history(
             "state_key",
         )
     )
-    seq = put("author_sequence", seq)
+    if not (seq_range is not None and seq_range[1] - seq_range[0] < bucket_size):
+        # The bucketed scan reads its input twice; store it once.
+        seq = put("author_sequence", seq)
     seq = last_non_null_before(
         seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size, order_range=seq_range
     )
@@ -159,11 +161,8 @@ def merge_author_history(
         bucket_size=bucket_size,
         order_range=seq_range,
     )
-    key_after_page = put(
-        "author_key_after_page",
-        filled.filter(F.col("seq_order") != _STATE_ORDER).select(
-            "author_id", F.col("seq_order").alias("batch_id"), F.col("key_after").alias("author_key")
-        ),
+    key_after_page = filled.filter(F.col("seq_order") != _STATE_ORDER).select(
+        "author_id", F.col("seq_order").alias("batch_id"), F.col("key_after").alias("author_key")
     )
 
     # A version ends where the author's next version opens.
