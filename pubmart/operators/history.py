@@ -80,6 +80,7 @@ def merge_author_history(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: Materialize = keep_lazy,
     page_range: tuple[int, int] | None = None,
+    largest_key=None,
 ) -> AuthorMerge:
     """Apply author mentions of any number of pages to the affiliation history.
 
@@ -89,6 +90,8 @@ def merge_author_history(
     each of them is read several times by the later steps. ``page_range``,
     the smallest and largest page of the mentions when known, lets the
     ordered scans skip their bucket step when the range fits in one bucket.
+    ``largest_key`` is the largest key of the whole stored history when
+    ``existing_authors`` holds only part of it (default: its own largest key).
     """
     seq_range = rev_range = None
     if page_range is not None:
@@ -138,7 +141,9 @@ def merge_author_history(
     opens = seq.filter("opens").drop("opens", "state_key", "seq_order")
     keyed = put(
         "author_versions_opened",
-        number_new_versions(existing_authors, opens, bucket_size=bucket_size, page_range=page_range),
+        number_new_versions(
+            existing_authors, opens, bucket_size=bucket_size, page_range=page_range, largest_key=largest_key
+        ),
     )
 
     # Forward-fill the current key over every counted mention.
@@ -212,13 +217,16 @@ def number_new_versions(
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     page_range: tuple[int, int] | None = None,
+    largest_key=None,
 ) -> DataFrame:
     """Give opening mentions consecutive keys after the largest stored key.
 
     The order is ``(batch_id, pos, authorship_index)``. Per page counts are
     summed in buckets; inside a page the rank is a window over that page.
     """
-    base = existing_authors.select(F.coalesce(F.max("author_key"), F.lit(0)).cast("long")).scalar()
+    if largest_key is None:
+        largest_key = existing_authors.select(F.coalesce(F.max("author_key"), F.lit(0)).cast("long")).scalar()
+    base = F.lit(largest_key) if isinstance(largest_key, int) else largest_key
     per_page = opens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     offsets = exclusive_running_sum(
         per_page, "batch_id", "n", "offset", bucket_size=bucket_size, order_range=page_range

@@ -29,7 +29,14 @@ from pubmart.operators import bridges, extract, history, merge, normalize
 from pubmart.operators.ordered import DEFAULT_BUCKET_SIZE, exclusive_running_sum
 from pubmart.session import Workspace, keep_lazy
 from pubmart.sources import feed
-from pubmart.sources.warehouse import Snapshot, Warehouse, create_warehouse, read_latest, write_snapshot
+from pubmart.sources.warehouse import (
+    Snapshot,
+    Warehouse,
+    bucket_of,
+    create_warehouse,
+    read_latest,
+    write_snapshot,
+)
 
 CITATION_RULES = ("loaded", "batch")
 
@@ -118,18 +125,29 @@ def merge_staging(
     put: history.Materialize = keep_lazy,
     page_range: tuple[int, int] | None = None,
     distinct: frozenset[str] | set[str] = frozenset(),
+    updated: dict[str, DataFrame] | None = None,
+    largest_key: int | None = None,
 ) -> MergeResult:
     """The seven merged tables after applying the staged pages.
 
     ``put`` stores the intermediate tables of the author history; with the
     default the whole result stays one lazy plan. ``distinct`` names the
     existing bridges known to hold no repeated pair, which then only gain
-    rows instead of being de-duplicated as a whole.
+    rows instead of being de-duplicated as a whole. ``updated`` may give, for
+    ``fact_works`` and ``dim_authors``, only the stored rows the merge can
+    change (the buckets its keys fall in); the merged tables then hold just
+    those rows, and ``largest_key`` is the largest author key of all.
     """
+    updated = updated or {}
     if citations not in CITATION_RULES:
         raise ValueError(f"citations must be one of {CITATION_RULES}")
     authors = history.merge_author_history(
-        existing.dim_authors, staging.mentions, bucket_size=bucket_size, put=put, page_range=page_range
+        updated.get("dim_authors", existing.dim_authors),
+        staging.mentions,
+        bucket_size=bucket_size,
+        put=put,
+        page_range=page_range,
+        largest_key=largest_key,
     )
     last = F.col("is_last_copy")
     refs = staging.references.filter(last)
@@ -162,7 +180,7 @@ def merge_staging(
         dim_institutions=existing.dim_institutions.unionByName(new_institutions),
         dim_concepts=existing.dim_concepts.unionByName(new_concepts),
         dim_authors=authors.dim_authors,
-        fact_works=merge.merge_works(existing.fact_works, staging.deliveries),
+        fact_works=merge.merge_works(updated.get("fact_works", existing.fact_works), staging.deliveries),
         **merged_bridges,
     )
     return MergeResult(wh, authors, gains)
@@ -303,6 +321,7 @@ def apply_pages(
         else:
             snap = write_snapshot(spark, root, base.warehouse, mark=base.mark, resumable=resumable, extra=tables)
     else:
+        updated, touched, largest_key = _touched_buckets(base, staging)
         result = merge_staging(
             base.warehouse,
             staging,
@@ -311,6 +330,8 @@ def apply_pages(
             put=workspace.put,
             page_range=pages,
             distinct=base.distinct,
+            updated=updated,
+            largest_key=largest_key,
         )
         snap = write_snapshot(
             spark,
@@ -322,11 +343,32 @@ def apply_pages(
             previous=base if base.paths else None,
             appends=result.gains if base.paths else None,
             distinct={*BRIDGES, "fact_works"},
+            touched=touched,
         )
     workspace.drop()
     return snap
 
 
+def _touched_buckets(base: Snapshot, staging: Staging):
+    """Stored rows the merge can change, for a bucketed base: the buckets of
+    the delivered works and of the mentioned authors (at most one number per
+    bucket reaches the driver), and the largest author key of all.
+    """
+    if not base.paths or not base.buckets:
+        return {}, {}, None
+    n = base.buckets
+    work_buckets = {
+        r[0] for r in staging.deliveries.select(bucket_of(F.col("work_id"), n)).distinct().collect()
+    }
+    author_buckets = {
+        r[0] for r in staging.mentions.select(bucket_of(F.col("author_id"), n)).distinct().collect()
+    }
+    touched = {"fact_works": work_buckets, "dim_authors": author_buckets}
+    updated = {name: base.bucket_rows(name, buckets) for name, buckets in touched.items()}
+    largest_key = base.warehouse.dim_authors.agg(F.coalesce(F.max("author_key"), F.lit(0))).first()[0]
+    return updated, touched, int(largest_key)
+
+
 def load_warehouse(
     spark: SparkSession,
     records: DataFrame,

@@ -148,11 +148,49 @@ class Snapshot:
     extra: dict[str, DataFrame] = field(default_factory=dict)
     paths: dict[str, list[str]] = field(default_factory=dict)
     distinct: frozenset[str] = frozenset()
+    buckets: int | None = None
+
+    def bucket_rows(self, name: str, touched: set[int]) -> DataFrame:
+        """The stored rows of the given buckets of a bucketed table."""
+        folders = [p for p in self.paths[name] if _bucket_number(p) in touched]
+        return _read_folders(self.warehouse.fact_works.sparkSession, self.root, folders, schemas.WAREHOUSE[name])
 
 
 # A table made of more folders than this is rewritten as one folder.
 MAX_FOLDERS_PER_TABLE = 32
 
+# Tables stored in hash buckets of their key: a commit rewrites only the
+# buckets whose keys its pages touch.
+BUCKET_KEYS = {"fact_works": "work_id", "dim_authors": "author_id"}
+DEFAULT_BUCKETS = 64
+_BUCKET_COLUMN = "__bucket"
+
+
+def bucket_of(key, buckets: int):
+    """Bucket number of a key column: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _bucket_number(folder: str) -> int | None:
+    tail = folder.rstrip("/").rsplit("/", 1)[-1]
+    prefix = f"{_BUCKET_COLUMN}="
+    return int(tail[len(prefix):]) if tail.startswith(prefix) else None
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema=None) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[f"{root}/{p}" for p in folders])
+
+
+def _bucket_folders(spark: SparkSession, root: str, folder: str) -> list[str]:
+    p, fs = _hadoop_path(spark, f"{root}/{folder}")
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(f"{folder}/{n}" for n in names if n.startswith(f"{_BUCKET_COLUMN}="))
+
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose commit marker is complete, oldest first."""
@@ -172,12 +210,8 @@ def read_latest(spark: SparkSession, root: str) -> Snapshot | None:
     meta = json.loads(spark.read.text(f"{vdir}/{_MARKER}").first()["value"])
     paths = {name: ([p] if isinstance(p, str) else list(p)) for name, p in meta["tables"].items()}
 
-    def read(name, schema=None):
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(*[f"{root}/{p}" for p in paths[name]])
-
-    tables = {name: read(name, schema) for name, schema in schemas.WAREHOUSE.items()}
-    extra = {name: read(name) for name in meta.get("extra", [])}
+    tables = {name: _read_folders(spark, root, paths[name], schema) for name, schema in schemas.WAREHOUSE.items()}
+    extra = {name: _read_folders(spark, root, paths[name]) for name in meta.get("extra", [])}
     return Snapshot(
         root,
         version,
@@ -187,6 +221,7 @@ def read_latest(spark: SparkSession, root: str) -> Snapshot | None:
         extra,
         paths,
         frozenset(meta.get("distinct", [])),
+        meta.get("buckets"),
     )
 
 
@@ -197,7 +232,10 @@ def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
     """
     def write(item):
         name, df = item
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        writer = df.write.mode("errorifexists")
+        if _BUCKET_COLUMN in df.columns:
+            writer = writer.partitionBy(_BUCKET_COLUMN)
+        writer.parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         for future in [pool.submit(write, item) for item in tables.items()]:
@@ -215,6 +253,7 @@ def write_snapshot(
     previous: Snapshot | None = None,
     appends: dict[str, DataFrame] | None = None,
     distinct: frozenset[str] | set[str] = frozenset(),
+    touched: dict[str, set[int]] | None = None,
 ) -> Snapshot:
     """Write a new version, then its commit marker.
 
@@ -226,6 +265,11 @@ def write_snapshot(
     from ``previous`` by reference. ``distinct`` names the tables written
     free of repeated rows and keys.
 
+    The fact table and the author history are stored in hash buckets of
+    their key. A table named in ``touched`` is given in ``wh`` with the rows
+    of the touched buckets only; the other buckets keep ``previous``'s
+    folders.
+
     The version number follows every existing folder, committed or not, so a
     write that stopped part way is never reused or read.
     """
@@ -237,6 +281,10 @@ def write_snapshot(
     appends = dict(appends or {})
     if (wh is None or appends) and previous is None:
         raise ValueError("keeping or appending to tables needs a previous version")
+    touched = touched or {}
+    buckets = previous.buckets if previous is not None and previous.buckets else DEFAULT_BUCKETS
+    if touched and (previous is None or previous.buckets is None):
+        raise ValueError("rewriting touched buckets needs a bucketed previous version")
     paths: dict[str, list[str]] = {}
     outputs = dict(extra)
     for name in schemas.TABLE_NAMES:
@@ -244,12 +292,20 @@ def write_snapshot(
         if name in appends and previous.paths.get(name) and len(previous.paths[name]) < MAX_FOLDERS_PER_TABLE:
             outputs[name] = appends[name].select(*columns)
             paths[name] = previous.paths[name] + [f"{vname}/{name}"]
+        elif wh is not None and name in BUCKET_KEYS:
+            df = getattr(wh, name).select(*columns)
+            outputs[name] = df.withColumn(_BUCKET_COLUMN, bucket_of(F.col(BUCKET_KEYS[name]), buckets))
+            kept = [p for p in previous.paths[name] if _bucket_number(p) not in touched[name]] if name in touched else []
+            paths[name] = kept
         elif wh is not None:
             outputs[name] = getattr(wh, name).select(*columns)
             paths[name] = [f"{vname}/{name}"]
         else:
             paths[name] = list(previous.paths[name])
     _write_all(outputs, vdir)
+    for name in BUCKET_KEYS:
+        if name in outputs:
+            paths[name] = paths[name] + _bucket_folders(spark, root, f"{vname}/{name}")
     for name in extra:
         paths[name] = [f"{vname}/{name}"]
     meta = json.dumps(
@@ -259,6 +315,7 @@ def write_snapshot(
             "extra": sorted(extra),
             "tables": paths,
             "distinct": sorted(distinct),
+            "buckets": buckets,
             "id": uuid.uuid4().hex,
         }
     )

@@ -113,7 +113,11 @@ def test_later_loads_append_to_set_tables(spark):
     second = loading.apply_pages(spark, root, sl.filter("batch_id = 1"))
     for name in ["bridge_work_authors", "bridge_work_concepts", "bridge_work_citations", "dim_institutions", "dim_concepts"]:
         assert second.paths[name][:-1] == first.paths[name], name
-    assert len(second.paths["fact_works"]) == 1 and len(second.paths["dim_authors"]) == 1
+    for name in ["fact_works", "dim_authors"]:
+        new = [p for p in second.paths[name] if p not in first.paths[name]]
+        assert new and all(p.startswith(second.paths["bridge_work_authors"][-1].split("/")[0]) for p in new), name
+        kept = [p for p in first.paths[name] if p in second.paths[name]]
+        assert not {p.rsplit("=", 1)[-1] for p in kept} & {p.rsplit("=", 1)[-1] for p in new}, name
     third = loading.apply_pages(spark, root, sl.filter("batch_id = 2"))
     whole = loading.plan_load(spark, records, pages)[0]
     for name, df in whole.tables().items():
