@@ -357,15 +357,17 @@ def _touched_buckets(base: Snapshot, staging: Staging):
     if not base.paths or not base.buckets:
         return {}, {}, None
     n = base.buckets
-    work_buckets = {
-        r[0] for r in staging.deliveries.select(bucket_of(F.col("work_id"), n)).distinct().collect()
-    }
-    author_buckets = {
-        r[0] for r in staging.mentions.select(bucket_of(F.col("author_id"), n)).distinct().collect()
-    }
-    touched = {"fact_works": work_buckets, "dim_authors": author_buckets}
+    keyed = {"fact_works": (staging.deliveries, "work_id"), "dim_authors": (staging.mentions, "author_id")}
+    touched = {}
+    for name, (rows, key) in keyed.items():
+        if base.paths[name]:
+            touched[name] = {r[0] for r in rows.select(bucket_of(F.col(key), n)).distinct().collect()}
+        else:
+            touched[name] = set(range(n))
     updated = {name: base.bucket_rows(name, buckets) for name, buckets in touched.items()}
-    largest_key = base.warehouse.dim_authors.agg(F.coalesce(F.max("author_key"), F.lit(0))).first()[0]
+    largest_key = 0
+    if base.paths["dim_authors"]:
+        largest_key = base.warehouse.dim_authors.agg(F.coalesce(F.max("author_key"), F.lit(0))).first()[0]
     return updated, touched, int(largest_key)
 
 

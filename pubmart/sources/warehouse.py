@@ -232,10 +232,13 @@ def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
     """
     def write(item):
         name, df = item
-        writer = df.write.mode("errorifexists")
         if _BUCKET_COLUMN in df.columns:
-            writer = writer.partitionBy(_BUCKET_COLUMN)
-        writer.parquet(f"{folder}/{name}")
+            # One shuffle by bucket, so each bucket is written by one task.
+            df.repartition(_BUCKET_COLUMN).write.mode("errorifexists").partitionBy(_BUCKET_COLUMN).parquet(
+                f"{folder}/{name}"
+            )
+        else:
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         for future in [pool.submit(write, item) for item in tables.items()]:
@@ -323,9 +326,17 @@ def write_snapshot(
     return read_latest(spark, root)
 
 
-def create_warehouse(spark: SparkSession, root: str) -> Snapshot:
-    """The newest committed snapshot, first creating seven empty tables if none exists."""
+def create_warehouse(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> Snapshot:
+    """The newest committed snapshot, first creating seven empty tables if none exists.
+
+    ``buckets`` fixes, for a new store, how many key-hash buckets hold the
+    fact table and the author history: more buckets make small commits
+    rewrite less and give large writes more tasks.
+    """
     latest = read_latest(spark, root)
     if latest is not None:
         return latest
-    return write_snapshot(spark, root, Warehouse.empty(spark), mark=None, distinct=set(schemas.TABLE_NAMES))
+    seed = Snapshot(root, 0, None, True, Warehouse.empty(spark), buckets=buckets)
+    return write_snapshot(
+        spark, root, Warehouse.empty(spark), mark=None, distinct=set(schemas.TABLE_NAMES), previous=seed
+    )
