@@ -111,29 +111,30 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     ``primary_key``: rows minus distinct keys without a null part;
     ``not_null``: null count; ``max_length``: longer values, in characters;
     ``foreign_key``: non-null values absent from the referenced key.
+    Each table is read once for its key, null and length rules (one
+    aggregate, unpivoted in the same plan), and once per reference.
     """
     tables = wh.tables()
-    rows = []
+    parts = []
     for table, key in schemas.PRIMARY_KEYS.items():
-        counted = tables[table].agg(
-            (F.count(F.lit(1)) - F.count_distinct(*[F.col(c) for c in key])).alias("violations")
-        )
-        rows.append(_rule(table, "primary_key", ",".join(key), counted))
-    for table, column in NOT_NULL:
-        rows.append(
-            _rule(table, "not_null", column, tables[table].agg(F.count_if(F.col(column).isNull()).alias("violations")))
-        )
-    for table, column, limit in MAX_LENGTHS:
-        rows.append(
-            _rule(
-                table,
-                "max_length",
-                column,
-                tables[table].agg(F.count_if(F.length(column) > limit).alias("violations")),
-            )
+        rules = [("primary_key", ",".join(key), F.count(F.lit(1)) - F.count_distinct(*[F.col(c) for c in key]))]
+        rules += [("not_null", c, F.count_if(F.col(c).isNull())) for t, c in NOT_NULL if t == table]
+        rules += [("max_length", c, F.count_if(F.length(c) > n)) for t, c, n in MAX_LENGTHS if t == table]
+        counted = tables[table].agg(*[expr.alias(f"v{i}") for i, (_, _, expr) in enumerate(rules)])
+        unpivot = F.array(
+            *[
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(rule).alias("rule"),
+                    F.lit(column).alias("column_name"),
+                    F.col(f"v{i}").cast("long").alias("violations"),
+                )
+                for i, (rule, column, _) in enumerate(rules)
+            ]
         )
+        parts.append(counted.select(F.explode(unpivot).alias("r")).select("r.*"))
     for child, column, parent, key in FOREIGN_KEYS:
-        rows.append(
+        parts.append(
             _rule(
                 child,
                 "foreign_key",
@@ -141,7 +142,7 @@ def check_constraints(wh: Warehouse) -> DataFrame:
                 _orphans(tables[child], column, tables[parent], key).agg(F.count(F.lit(1)).alias("violations")),
             )
         )
-    return reduce(DataFrame.unionByName, rows)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def verify_warehouse(wh: Warehouse, target: int = DEFAULT_TARGET) -> DataFrame:
