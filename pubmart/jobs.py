@@ -222,12 +222,6 @@ def link_citations_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _incremental(spark: SparkSession, data_dir: str) -> Warehouse:
-    records, pages = read_feed(spark, data_dir)
-    wh, _ = loading.plan_load(spark, records, pages, existing=read_snapshot(spark, data_dir), target=None)
-    return wh
-
-
 def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole cut feed into the snapshot, commit it, report table sizes."""
     records, pages = read_feed(spark, data_dir)
@@ -533,5 +527,5 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All integrity checks of the snapshot with an overall verdict."""
+    """All integrity checks of the snapshot with an overall result."""
     return quality.verify_warehouse(read_snapshot(spark, data_dir))

@@ -34,16 +34,6 @@ def _explode_first_occurrences(
     )
 
 
-def with_last_copy(accepted: DataFrame) -> DataFrame:
-    """Flag ``is_last_copy``: the copy of a work with the largest position in its page.
-
-    Only that copy of a work supplies bridge rows for the page; every copy
-    still feeds the dimensions and the fact.
-    """
-    w = Window.partitionBy("batch_id", "work_id")
-    return accepted.withColumn("is_last_copy", F.col("pos") == F.max("pos").over(w))
-
-
 def last_delivery(accepted: DataFrame) -> DataFrame:
     """Per page and work: position of the last accepted copy and number of copies."""
     return accepted.groupBy("batch_id", "work_id").agg(
