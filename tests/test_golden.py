@@ -77,3 +77,13 @@ def test_rejects(loaded):
     assert got == [(0, 2, "missing_id"), (0, 3, "missing_title"), (2, 1, "null_authorship")]
     direct = normalize.quarantine_records(slice_feed(records, pages).records)
     assert rows(direct, ["batch_id", "pos", "reason"]) == got
+
+
+def test_works_at_institution_filters(loaded):
+    from pubmart.plans import analytics
+
+    wh = loaded[0]
+    got = analytics.works_at_institution(
+        wh.dim_authors, wh.bridge_work_authors, wh.fact_works, author_id="A1", institution_id="I1"
+    )
+    assert rows(got, ["author_id", "institution_id", "work_id"]) == [("A1", "I1", "W1"), ("A1", "I1", "W2"), ("A1", "I1", "W4")]
