@@ -13,6 +13,7 @@ ids decode to an empty text; other columns are carried along.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,89 +24,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from pubmart.llm.common import read_table
-from pubmart.llm.vocabulary import CHUNK, REMEMBERED, Vocabulary, read_source, vocabulary
+from pubmart.llm.vocabulary import CHUNK, Recent, Vocabulary, read_source, vocabulary
 
-_POSITION = 40
-_NONE = 1 << 80
 #: Rows turned into one output batch, which bounds a task's memory.
 ROWS = 256
 
 
 def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge symbols by rank, leftmost first, until no pair has a rank."""
+    """Merge symbols by rank, leftmost first, until no pair has a rank.
+
+    A leaf holds ``rank * len(symbols) + position``, so the least is the
+    leftmost pair of the lowest rank.
+    """
     count = len(symbols)
     if count < 2:
         return symbols
-    width = 1 << (count - 1).bit_length()
-    tree = [_NONE] * (2 * width)
+    width, none, found = 1 << (count - 1).bit_length(), (len(merges) + 1) * count, merges.get
+    tree = [none] * (2 * width)
     for i in range(count - 1):
-        if pair := merges.get((symbols[i], symbols[i + 1])):
-            tree[width + i] = pair[0] << _POSITION | i
+        if pair := found((symbols[i], symbols[i + 1])):
+            tree[width + i] = pair[0] * count + i
     for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(leaf: int, value: int) -> None:
-        node = width + leaf
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    def rank(left: int, right: int) -> int:
-        pair = merges.get((symbols[left], symbols[right])) if right < count else None
-        return pair[0] << _POSITION | left if pair else _NONE
-
-    after = list(range(1, count + 1))
-    before = list(range(-1, count - 1))
-    while tree[1] != _NONE:
-        left = tree[1] & ((1 << _POSITION) - 1)
+        a, b = tree[2 * node], tree[2 * node + 1]
+        tree[node] = a if a < b else b
+
+    after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+    while tree[1] < none:
+        left = tree[1] % count
         right = after[left]
-        symbols[left] = merges[symbols[left], symbols[right]][1]
+        symbols[left] = made = merges[symbols[left], symbols[right]][1]
         symbols[right] = -1
-        after[left] = after[right]
-        if after[right] < count:
-            before[after[right]] = left
-        update(right, _NONE)
-        update(left, rank(left, after[left]))
-        if before[left] >= 0:
-            update(before[left], rank(before[left], left))
+        after[left] = following = after[right]
+        changed = [(right, none)]
+        if following < count:
+            before[following] = left
+            pair = found((made, symbols[following]))
+            changed.append((left, pair[0] * count + left if pair else none))
+        else:
+            changed.append((left, none))
+        if (previous := before[left]) >= 0:
+            pair = found((symbols[previous], made))
+            changed.append((previous, pair[0] * count + previous if pair else none))
+        for leaf, value in changed:
+            node = width + leaf
+            tree[node] = value
+            while node := node >> 1:
+                a, b = tree[2 * node], tree[2 * node + 1]
+                least = a if a < b else b
+                if tree[node] == least:
+                    break
+                tree[node] = least
     return [symbol for symbol in symbols if symbol >= 0]
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of recent chunks, up to a bound."""
+    """Encodes texts; remembers the ids of recent chunks and pre-tokens, up to a bound."""
 
     def __init__(self, words: Vocabulary):
         self._words = words
-        self._chunks: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = Recent(self._piece)
+        self._chunks = Recent(lambda chunk: b"".join([self._pieces[piece] for piece in words.pieces(chunk)]))
 
     def _piece(self, piece: str) -> bytes:
-        if piece in self._words.special:
-            ids = [self._words.special[piece]]
-        else:
-            ids = merge(self._words.symbols(piece), self._words.merges)
-        if len(self._pieces) >= REMEMBERED:
-            self._pieces.clear()
-        packed = self._pieces[piece] = np.array(ids, "<u4").tobytes()
-        return packed
+        special = self._words.special.get(piece)
+        ids = merge(self._words.symbols(piece), self._words.merges) if special is None else [special]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        chunks, known = CHUNK.findall(text), self._chunks
-        if len(known) >= REMEMBERED:
-            known.clear()
-        out = []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                parts = self._words.pieces(chunk)
-                ids = known[chunk] = b"".join([self._pieces.get(part) or self._piece(part) for part in parts])
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self._chunks.__getitem__, CHUNK.findall(text)))
 
 
 @lru_cache(maxsize=4)

@@ -14,20 +14,52 @@ result.
 
 from __future__ import annotations
 
+import base64
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from pubmart.llm import bpe
 from pubmart.llm.common import read_table
+from pubmart.llm.vocabulary import read_source
 
+#: How the byte-level rank files split texts before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW = 2048
+#: The first id that the rank file leaves free.
+PAD = 50256
 #: Tokens that a task packs together, which bounds its memory.
 GROUP = 4_000_000
 
 
+@lru_cache(maxsize=4)
+def encoding(source: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content, built once per process."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, source.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(documents: DataFrame, path: str) -> DataFrame:
+    """(``doc_id``, ``text``) to (``doc_id``, ``ids``), little-endian unsigned 32-bit integers.
+
+    ``path`` names a rank file. Special tokens in a text are ordinary text.
+    """
+    source = read_source(path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = encoding(source)
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            ids = [ranks.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary")
+
+
 class Rooms:
     """Open rows by free room, with a search for the tightest fit."""
 
@@ -108,7 +140,7 @@ def _pack(documents: list[tuple[int | None, bytes]], capacity: int, pad: int) ->
 def pack(encoded: DataFrame, pad: int, capacity: int = ROW, group: int = GROUP) -> DataFrame:
     """Rows of exactly ``capacity`` token ids made of whole documents or parts of long ones.
 
-    ``encoded`` has ``doc_id`` and packed ``ids`` (see :func:`pubmart.llm.bpe.encode`).
+    ``encoded`` has ``doc_id`` and ``ids`` as :func:`token_ids` returns them.
     A row lists its pieces: the document of each, where in the document it
     starts, and the cumulative lengths. ``input_ids`` and ``position_ids``
     hold little-endian unsigned 32-bit integers; positions restart at zero
@@ -132,7 +164,6 @@ def pack(encoded: DataFrame, pad: int, capacity: int = ROW, group: int = GROUP)
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All stored documents as packed rows of 2,048 token ids."""
-    path = bpe.word_tokenizer()
-    end = bpe.vocabulary(bpe.read_source(path)).special["<|endoftext|>"]
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pack(bpe.encode(documents, path), pad=end)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    documents = read_table(spark, folder, "documents")
+    return pack(token_ids(documents, path), pad=PAD)

@@ -82,8 +82,11 @@ class Counter:
     def __init__(self, words: Vocabulary):
         self._words, self._merger = words, Merger(words)
         self._chunks: dict[str, int] = {}
+        self._older: dict[str, int] = {}
 
     def _learn(self, chunks: set[str]) -> None:
+        self._chunks.update((chunk, self._older[chunk]) for chunk in chunks & self._older.keys())
+        chunks -= self._chunks.keys()
         pieces = {chunk: self._words.pieces(chunk) for chunk in chunks}
         different = list({piece for parts in pieces.values() for piece in parts})
         symbols = [[0] if p in self._words.special else self._words.symbols(p) for p in different]
@@ -92,7 +95,7 @@ class Counter:
 
     def count(self, texts: list[str]) -> list[int]:
         if len(self._chunks) >= REMEMBERED:
-            self._chunks.clear()
+            self._chunks, self._older = {}, self._chunks
         split = [CHUNK.findall(text) for text in texts]
         self._learn(set().union(*split) - self._chunks.keys())
         known = self._chunks.__getitem__

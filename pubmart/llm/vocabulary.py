@@ -17,10 +17,31 @@ from tokenizers import Tokenizer
 #: A run of anything but Unicode white space.
 CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
-#: Chunks or pre-tokens remembered by each Python worker.
+#: Chunks or pre-tokens that each Python worker remembers in either generation.
 REMEMBERED = 1 << 18
 
 
+class Recent(dict):
+    """Values of a function for recent keys.
+
+    Two generations bound the memory: when the younger is full, it becomes
+    the older one, from which keys in use come back.
+    """
+
+    def __init__(self, function, size: int = REMEMBERED):
+        self._function, self._size, self._older = function, size, {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._function(key)
+        if len(self) >= self._size:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Vocabulary:
     """Symbols, merges and special tokens of one BPE tokenizer file."""
 
@@ -34,6 +55,8 @@ class Vocabulary:
         self._suffix = model["end_of_word_suffix"] or ""
         self._ids = model["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._plain = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = [""] * (1 + max([*self._ids.values(), *self.special.values()]))
         for token, number in [*self._ids.items(), *self.special.items()]:
@@ -44,8 +67,13 @@ class Vocabulary:
         }
 
     def pieces(self, chunk: str) -> list[str]:
-        """Pre-tokens of a chunk, and special tokens as they stand."""
-        if self._special is None or "<" not in chunk:
+        """Pre-tokens of a chunk, and special tokens as they stand.
+
+        Printable ASCII only changes its case, and the file's pattern cuts it.
+        """
+        if "<" not in chunk or self._special is None:
+            if chunk.isascii() and chunk.isprintable():
+                return self._plain.findall(chunk.lower())
             return [piece for piece, _ in self._split(self._normalize(chunk))]
         out = []
         for part in self._special.split(chunk):

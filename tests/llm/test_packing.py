@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pubmart.llm import bpe, packing
+from pubmart.llm import packing
 
 
 def test_round_trip(spark):
@@ -32,11 +32,14 @@ def test_best_fit_is_the_tightest():
     assert packing.best_fit(np.array([5, 6, 4, 3, 2]), 10) == [[1, 2], [0, 3, 4]]
 
 
-def test_job(spark, folder):
+def test_job(spark, folder, tokenizer_dir):
     rows = [(1, "one two three"), (None, "four"), (2, None), (3, "long " * 5000), (3, "long " * 5000)]
     folder = folder(rows)
     packed = packing.packed_documents(spark, folder).collect()
-    assert sum(r.n_tokens for r in packed) == sum(r.n_tokens for r in bpe.document_tokens(spark, folder).collect())
+    library = packing.encoding(packing.read_source(f"{tokenizer_dir}/byte_bpe_50k.tiktoken"))
+    tokens = [token for r in packed for token in np.frombuffer(r.input_ids, "<u4")[: r.n_tokens].tolist()]
+    want = [token for _, text in rows for token in library.encode_ordinary(text or "")]
+    assert sorted(tokens) == sorted(want)
     assert {d for r in packed for d in r.doc_ids} == {1, None, 3}
 
 
