@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,9 +47,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Folders handed out by this process, oldest first.
+_run_dirs: list[str] = []
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/pubmart-runs/{label}-{uuid.uuid4().hex}"
+    _run_dirs.append(f"{checkpoint_root(spark)}/pubmart-runs/{label}-{uuid.uuid4().hex}")
+    return _run_dirs[-1]
+
+
+@contextmanager
+def noted_run_dirs() -> Iterator[list[str]]:
+    """A list that, after the block, names the folders handed out within it."""
+    made: list[str] = []
+    before = len(_run_dirs)
+    yield made
+    made += _run_dirs[before:]
+
+
+def remove_run_dirs(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders of this process; only call once nothing reads their tables."""
+    for folder in set(folders) & set(_run_dirs):
+        Workspace(spark, folder).drop()
+        _run_dirs.remove(folder)
 
 
 class Workspace:
@@ -74,7 +97,6 @@ class Workspace:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-
     def drop(self) -> None:
         """Remove this workspace's folder; only call once nothing reads its tables."""
         jvm = self.spark.sparkContext._jvm
