@@ -16,20 +16,46 @@ replace columns of these names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubmart.llm import bpe, mixing, quality, secrets, simhash
-from pubmart.llm.common import tag_rows
-from pubmart.session import Workspace, new_run_dir
+from pubmart.llm.common import WORD, tag_rows
+from pubmart.session import Workspace, new_run_dir, noted_run_dirs, remove_run_dirs
+
+#: Folders of intermediate tables that the stage before has left.
+_left: list[str] = []
+
+
+def _stage(function: Callable[[SparkSession, DataFrame, str], DataFrame]):
+    """A stage that first removes the intermediate tables of the stage before.
 
+    These are no longer read, as every stage's result is written before the
+    next one starts.
+    """
 
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        remove_run_dirs(spark, _left)
+        with noted_run_dirs() as made:
+            kept = function(spark, docs, folder)
+        _left[:] = made
+        return kept
+
+    return run_stage
+
+
+@_stage
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     rows = docs.select("text", "lang", "source", F.struct("*").alias("row"))
     return quality.quality_rules(spark, rows).where("kept").select("row.*")
 
 
+@_stage
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every near-duplicate group."""
     tagged = Workspace(spark).put("tagged", tag_rows(docs))
@@ -38,6 +64,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return tagged.join(first, "row_id").select("row.*")
 
 
+@_stage
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
     versions = docs.select(F.col("doc_id").alias("path"), "text", F.struct("*").alias("row"))
@@ -46,15 +73,18 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return clean.select("row.*")
 
 
+@_stage
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources meet their weights."""
-    tagged = Workspace(spark).put("tagged", tag_rows(docs))
-    mixed = mixing.mix_sources(spark, tagged.select(F.col("row_id").alias("id"), "row.text", "row.source"))
-    times = mixed.select(F.col("id").alias("row_id"), mixing.copies(F.col("size"), F.col("taken")).alias("times"))
-    repeated = tagged.join(times.where("times > 0"), "row_id")
-    return repeated.select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*")
+    mixed = mixing.mix_sources(spark, docs.select(F.col("doc_id").alias("id"), "text", "source"))
+    times = Workspace(spark).put("times", mixing.whole_copies(mixed)).withColumnRenamed("source", "_source")
+    rows = docs.select("source", "text", mixing.spread_of(F.col("doc_id"), F.col("text")).alias("spread"), F.struct("*").alias("row"))
+    joined = rows.join(times, F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.when(mixing.place_of(F.col("spread")) <= F.col("last"), F.col("more")).otherwise(F.col("less"))
+    return joined.where(F.col("text").rlike(WORD)).select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts, and decode them again for inspection."""
     path = bpe.word_tokenizer()

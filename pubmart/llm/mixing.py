@@ -112,12 +112,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     ``documents`` has ``id``, ``text`` and ``source``. The result has one row
-    per input row: ``id``, ``size`` in words, ``source_size``, ``target`` (its
-    source's) and ``taken``.
+    per input row: ``id``, ``source``, ``spread`` (its place in the shuffle),
+    ``size`` in words, ``source_size``, ``target`` (its source's) and ``taken``.
     """
     work = Workspace(spark)
     words = F.size(F.regexp_extract_all(text_of(), F.lit(WORD), F.lit(0))).cast("long")
-    spread = F.xxhash64("id", "text")
+    spread = spread_of(F.col("id"), F.col("text"))
     rows = documents.select("id", "source", words.alias("size"), spread.alias("spread"))
     rows = work.put("sizes", rows.withColumn("row_id", F.monotonically_increasing_id()))
     planned = work.put("sources", plan_sources(rows))
@@ -132,17 +132,36 @@ def mix_sources(spark: SparkSession, documents: DataFrame) -> DataFrame:
     begin, end = F.col("place") * F.col("block"), (F.col("place") + 1) * F.col("block")
     length = F.least("until", end) - F.greatest("from", begin)
     taken = F.sum(length * F.coalesce("times", F.lit(0)))
-    kept = ["id", "size", "source_size", "target"]
+    kept = ["id", "source", "spread", "size", "source_size", "target"]
     joined = pieces.join(takes, ["number", "place"], "left")
     return joined.groupBy("row_id", *kept).agg(F.coalesce(taken, F.lit(0)).cast("long").alias("taken")).drop("row_id")
 
 
-def copies(size: Column, taken: Column) -> Column:
-    """How often a document appears in the mix when it is only taken whole."""
-    return F.when(size > 0, F.round(taken / size)).otherwise(0).cast("int")
+def whole_copies(mixed: DataFrame) -> DataFrame:
+    """How often the mix takes whole documents: one row per ``source``.
+
+    A source's first documents in shuffled order, up to place ``last``, appear
+    ``more`` times and all others ``less`` times. So few rows say it all that
+    the texts themselves need not be shuffled to meet them.
+    """
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    placed = F.struct(copies.alias("copies"), place_of(F.col("spread")).alias("last"))
+    ends = mixed.where("size > 0").groupBy("source").agg(F.max(placed).alias("most"), F.min(copies).alias("less"))
+    return ends.select("source", F.col("most.copies").alias("more"), "less", F.col("most.last").alias("last"))
+
+
+def spread_of(number: Column, text: Column) -> Column:
+    """A document's hash, which shuffles it within its source."""
+    return F.xxhash64(number, text)
+
+
+def place_of(spread: Column) -> Column:
+    """Hashes in the order of the shuffle, which reads them as unsigned numbers."""
+    return spread.bitwiseXOR(F.lit(-(1 << 63)))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all stored documents."""
     documents = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", "source")
-    return mix_sources(spark, documents).withColumnRenamed("id", "doc_id")
+    mixed = mix_sources(spark, documents).withColumnRenamed("id", "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
