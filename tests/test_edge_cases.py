@@ -1,6 +1,6 @@
 """Edge cases of extraction, rejection, the cut and the target."""
 
-from conftest import multiset
+from tables import multiset
 from feeds import authorship, concept, frames, inst, pages_for, record
 from pubmart.plans.load import plan_load, slice_feed
 from pubmart.sources import feed

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import multiset
+from tables import multiset
 from feeds import frames, golden
 from pubmart.operators import normalize
 from pubmart.plans.load import plan_load, slice_feed

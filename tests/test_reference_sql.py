@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import multiset
+from tables import multiset
 from pubmart import jobs
 from pubmart.operators import bridges, cascade, extract, merge, normalize
 from pubmart.plans import load, quality

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import multiset
+from tables import multiset
 from feeds import frames, golden
 from pubmart.plans import load as loading
 from pubmart.sources.warehouse import Warehouse, committed_versions, create_warehouse, read_latest, write_snapshot

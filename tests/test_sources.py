@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import multiset
+from tables import multiset
 from feeds import frames, golden
 from pubmart import schemas
 from pubmart.operators.cascade import blocked_institution_deletes, cascade_delete
