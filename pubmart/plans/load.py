@@ -297,14 +297,21 @@ def apply_pages(
     merges read them back with column pruning instead of recomputing the
     cut. Rejected records are committed with the version as the
     ``rejected_records`` table. The new mark is the last page applied, so a
-    page whose records were all rejected still advances it.
+    page whose records were all rejected still advances it. Pages up to the
+    stored mark are committed already and are skipped, so a replay changes
+    nothing; rejected records of earlier commits are kept.
     """
     base = base or create_warehouse(spark, root)
+    if base.mark is not None:
+        records = records.filter(F.col("batch_id") > base.mark)
     workspace = Workspace(spark)
     classified = workspace.put("classified_records", classify(records, prefix))
     staging = Staging(classified, prefix)
     pages = page_range(classified)
-    tables = {"rejected_records": staging.rejected, **(extra or {})}
+    rejected = staging.rejected
+    if "rejected_records" in base.extra:
+        rejected = base.extra["rejected_records"].unionByName(rejected)
+    tables = {**(extra or {}), "rejected_records": rejected}
     if pages is None:
         # No page to apply: the tables stay exactly as they are.
         if base.paths:

@@ -33,14 +33,14 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per ``(batch_id, pos)``.
 
-    Rows that share a page and position are identical copies, so dropping
-    exact duplicates is the same as keeping one row per position. The rows
+    Rows that share a page and position are identical copies, so any one of
+    them will do, and columns that nobody reads stay out of the scan. The rows
     are hash-partitioned by page first: the de-duplication then runs inside
     each partition, and every later per-page step reuses this partitioning
     instead of shuffling again. A page holds a bounded number of records, so
     no partition is skewed by it.
     """
-    return records.repartition("batch_id").distinct()
+    return records.repartition("batch_id").dropDuplicates(["batch_id", "pos"])
 
 
 def select_fields(records: DataFrame) -> DataFrame:
