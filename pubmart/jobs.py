@@ -168,9 +168,7 @@ def _author_merge(spark: SparkSession, data_dir: str) -> tuple[history.AuthorMer
     workspace = Workspace(spark)
     classified = workspace.put("classified_records", loading.classify(cut_feed_records(spark, data_dir)))
     staging = loading.Staging(classified)
-    merged = history.merge_author_history(
-        wh.dim_authors, staging.mentions, put=workspace.put, page_range=loading.page_range(classified)
-    )
+    merged = history.merge_author_history(wh.dim_authors, staging.mentions, put=workspace.put)
     return merged, staging, wh
 
 
@@ -261,9 +259,9 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loads from empty
 
 
-def _plan_fresh(spark: SparkSession, data_dir: str, target: int = feed.DEFAULT_TARGET) -> Warehouse:
+def _plan_fresh(spark: SparkSession, data_dir: str, with_authors: bool = True) -> Warehouse:
     records, pages = read_feed(spark, data_dir)
-    wh, _ = loading.plan_load(spark, records, pages, target=target)
+    wh, _ = loading.plan_load(spark, records, pages, store_history=with_authors)
     return wh
 
 
@@ -294,22 +292,22 @@ def load_work_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_work_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work-concept bridge a full load writes."""
-    return _plan_fresh(spark, data_dir).bridge_work_concepts
+    return _plan_fresh(spark, data_dir, with_authors=False).bridge_work_concepts
 
 
 def load_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citation bridge a full load writes."""
-    return _plan_fresh(spark, data_dir).bridge_work_citations
+    return _plan_fresh(spark, data_dir, with_authors=False).bridge_work_citations
 
 
 def load_dim_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution dimension a full load writes."""
-    return _plan_fresh(spark, data_dir).dim_institutions
+    return _plan_fresh(spark, data_dir, with_authors=False).dim_institutions
 
 
 def load_dim_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept dimension a full load writes."""
-    return _plan_fresh(spark, data_dir).dim_concepts
+    return _plan_fresh(spark, data_dir, with_authors=False).dim_concepts
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

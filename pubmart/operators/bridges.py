@@ -62,10 +62,15 @@ def first_loaded_page(existing_works: DataFrame, accepted: DataFrame) -> DataFra
 
 
 def loaded_edges(last_copy_refs: DataFrame, existing_works: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Citations whose cited work is loaded once the citing page is applied."""
+    """Citations whose cited work is loaded once the citing page is applied.
+
+    Adaptive execution splits the citations of a very frequent work only
+    where the join stands between shuffles of its own, hence the rebalancing
+    before and after it.
+    """
     loaded = first_loaded_page(existing_works, accepted).withColumnRenamed("work_id", "cited_work_id")
-    kept = last_copy_refs.join(loaded, "cited_work_id").filter(F.col("loaded_from") <= F.col("batch_id"))
-    return _edges(kept)
+    kept = last_copy_refs.join(loaded.hint("rebalance"), "cited_work_id")
+    return _edges(kept.filter(F.col("loaded_from") <= F.col("batch_id"))).hint("rebalance")
 
 
 def link_citations_loaded(

@@ -1,31 +1,59 @@
-"""Deleting works with every bridge row that refers to them."""
+"""Deleting works, author versions and concepts with every bridge row that refers to them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubmart.sources.warehouse import Warehouse
 
 
+def _without(rows: DataFrame, column: str, doomed: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not in ``doomed``, which has one column.
+
+    The rebalancing gives the join a shuffle of its own, so that adaptive
+    execution can split a very frequent key.
+    """
+    keys = doomed.toDF(column).distinct().hint("rebalance")
+    return rows.join(keys, column, "left_anti").select(*rows.columns)
+
+
 def cascade_delete(wh: Warehouse, work_ids: DataFrame) -> Warehouse:
     """The warehouse without the works in ``work_ids`` (column ``work_id``).
 
     Their fact rows, their author and concept links and every citation at
     either end go; dimensions do not change.
     """
-    doomed = work_ids.select("work_id").distinct()
-    cites = wh.bridge_work_citations
-    cites = cites.join(doomed.withColumnRenamed("work_id", "citing_work_id"), "citing_work_id", "left_anti")
-    cites = cites.join(doomed.withColumnRenamed("work_id", "cited_work_id"), "cited_work_id", "left_anti")
-    return Warehouse(
-        dim_institutions=wh.dim_institutions,
-        dim_concepts=wh.dim_concepts,
-        dim_authors=wh.dim_authors,
-        fact_works=wh.fact_works.join(doomed, "work_id", "left_anti"),
-        bridge_work_authors=wh.bridge_work_authors.join(doomed, "work_id", "left_anti"),
-        bridge_work_concepts=wh.bridge_work_concepts.join(doomed, "work_id", "left_anti"),
-        bridge_work_citations=cites.select("citing_work_id", "cited_work_id"),
+    doomed = work_ids.select("work_id")
+    cites = _without(wh.bridge_work_citations, "citing_work_id", doomed)
+    return replace(
+        wh,
+        fact_works=_without(wh.fact_works, "work_id", doomed),
+        bridge_work_authors=_without(wh.bridge_work_authors, "work_id", doomed),
+        bridge_work_concepts=_without(wh.bridge_work_concepts, "work_id", doomed),
+        bridge_work_citations=_without(cites, "cited_work_id", doomed),
+    )
+
+
+def delete_author_versions(wh: Warehouse, author_keys: DataFrame) -> Warehouse:
+    """The warehouse without the author versions in ``author_keys`` (column ``author_key``) and their links."""
+    doomed = author_keys.select("author_key")
+    return replace(
+        wh,
+        dim_authors=_without(wh.dim_authors, "author_key", doomed),
+        bridge_work_authors=_without(wh.bridge_work_authors, "author_key", doomed),
+    )
+
+
+def delete_concepts(wh: Warehouse, concept_ids: DataFrame) -> Warehouse:
+    """The warehouse without the concepts in ``concept_ids`` (column ``concept_id``) and their links."""
+    doomed = concept_ids.select("concept_id")
+    return replace(
+        wh,
+        dim_concepts=_without(wh.dim_concepts, "concept_id", doomed),
+        bridge_work_concepts=_without(wh.bridge_work_concepts, "concept_id", doomed),
     )
 
 

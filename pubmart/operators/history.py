@@ -79,7 +79,6 @@ def merge_author_history(
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: Materialize = keep_lazy,
-    page_range: tuple[int, int] | None = None,
     largest_key=None,
 ) -> AuthorMerge:
     """Apply author mentions of any number of pages to the affiliation history.
@@ -87,16 +86,10 @@ def merge_author_history(
     ``mentions`` are staged author rows (``extract_authors``). Pages apply in
     ascending ``batch_id`` order, exactly as if they were merged one by one.
     ``put`` stores intermediate tables (see :class:`pubmart.session.Workspace`);
-    each of them is read several times by the later steps. ``page_range``,
-    the smallest and largest page of the mentions when known, lets the
-    ordered scans skip their bucket step when the range fits in one bucket.
+    each of them is read several times by the later steps.
     ``largest_key`` is the largest key of the whole stored history when
     ``existing_authors`` holds only part of it (default: its own largest key).
     """
-    seq_range = rev_range = None
-    if page_range is not None:
-        seq_range = (min(_STATE_ORDER, page_range[0]), page_range[1])
-        rev_range = (-page_range[1], -page_range[0])
     first = first_mentions(mentions)
     states = author_states(existing_authors, first)
 
@@ -125,12 +118,9 @@ def merge_author_history(
             "state_key",
         )
     )
-    if not (seq_range is not None and seq_range[1] - seq_range[0] < bucket_size):
-        # The bucketed scan reads its input twice; store it once.
-        seq = put("author_sequence", seq)
-    seq = last_non_null_before(
-        seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size, order_range=seq_range
-    )
+    # The ordered scan reads its input twice; store it once.
+    seq = put("author_sequence", seq)
+    seq = last_non_null_before(seq, ["author_id"], "seq_order", "inst", "prev_inst", bucket_size=bucket_size)
     is_mention = F.col("seq_order") != _STATE_ORDER
     opens_flag = is_mention & (
         F.col("prev_inst").isNull()
@@ -141,9 +131,7 @@ def merge_author_history(
     opens = seq.filter("opens").drop("opens", "state_key", "seq_order")
     keyed = put(
         "author_versions_opened",
-        number_new_versions(
-            existing_authors, opens, bucket_size=bucket_size, page_range=page_range, largest_key=largest_key
-        ),
+        number_new_versions(existing_authors, opens, bucket_size=bucket_size, largest_key=largest_key),
     )
 
     # Forward-fill the current key over every counted mention.
@@ -164,7 +152,6 @@ def merge_author_history(
         "key_after",
         inclusive=True,
         bucket_size=bucket_size,
-        order_range=seq_range,
     )
     key_after_page = filled.filter(F.col("seq_order") != _STATE_ORDER).select(
         "author_id", F.col("seq_order").alias("batch_id"), F.col("key_after").alias("author_key")
@@ -175,7 +162,7 @@ def merge_author_history(
         "start", F.struct(F.col("pub_date").alias("d"))
     )
     versions = last_non_null_before(
-        versions, ["author_id"], "rev_order", "start", "next_start", bucket_size=bucket_size, order_range=rev_range
+        versions, ["author_id"], "rev_order", "start", "next_start", bucket_size=bucket_size
     )
     new_rows = versions.select(
         "author_key",
@@ -216,7 +203,6 @@ def number_new_versions(
     opens: DataFrame,
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
-    page_range: tuple[int, int] | None = None,
     largest_key=None,
 ) -> DataFrame:
     """Give opening mentions consecutive keys after the largest stored key.
@@ -228,11 +214,8 @@ def number_new_versions(
         largest_key = existing_authors.select(F.coalesce(F.max("author_key"), F.lit(0)).cast("long")).scalar()
     base = F.lit(largest_key) if isinstance(largest_key, int) else largest_key
     per_page = opens.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = exclusive_running_sum(
-        per_page, "batch_id", "n", "offset", bucket_size=bucket_size, order_range=page_range
-    ).select(
-        "batch_id", "offset"
-    )
+    offsets = exclusive_running_sum(per_page, "batch_id", "n", "offset", bucket_size=bucket_size)
+    offsets = offsets.select("batch_id", "offset")
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy("pos", "authorship_index"))
     return (
         opens.withColumn("__rank", rank)

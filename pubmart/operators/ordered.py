@@ -23,10 +23,6 @@ def _bucket(order: Column, bucket_size: int) -> Column:
     return F.floor(order / F.lit(bucket_size)).cast("long")
 
 
-def _fits_one_bucket(order_range: tuple[int, int] | None, bucket_size: int) -> bool:
-    return order_range is not None and order_range[1] - order_range[0] < bucket_size
-
-
 def last_non_null_before(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,7 +32,6 @@ def last_non_null_before(
     *,
     inclusive: bool = False,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
-    order_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among rows of the same ``keys``
     whose ``order`` is smaller (or equal, with ``inclusive``) than this row's.
@@ -44,16 +39,9 @@ def last_non_null_before(
     ``order`` must be unique within each key. To carry a value that may itself
     be null (for example a missing institution), wrap it in a struct first:
     a struct holding a null is not null.
-
-    When ``order_range`` (smallest, largest order) spans fewer values than a
-    bucket, no key can hold more rows than a bucket, and one window
-    partitioned by ``keys`` does the whole scan.
     """
     keys = list(keys)
     upper = Window.currentRow if inclusive else -1
-    if _fits_one_bucket(order_range, bucket_size):
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     tmp = "__bucket"
     framed = df.withColumn(tmp, _bucket(F.col(order), bucket_size))
     inner_w = (
@@ -89,19 +77,13 @@ def exclusive_running_sum(
     out: str,
     *,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
-    order_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows with a smaller ``order``.
 
     ``df`` holds one row per distinct ``order`` (for example one per page).
     Only the per-bucket totals pass through a single-partition window, so the
     cost of the global part grows with the number of buckets, not of rows.
-    When ``order_range`` spans fewer values than a bucket, ``df`` has at most
-    a bucket of rows and one window sums it.
     """
-    if _fits_one_bucket(order_range, bucket_size):
-        w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long"))
     tmp = "__bucket"
     framed = df.withColumn(tmp, _bucket(F.col(order), bucket_size))
     totals = framed.groupBy(tmp).agg(F.sum(value).alias("__bucket_total"))

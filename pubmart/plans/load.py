@@ -123,7 +123,6 @@ def merge_staging(
     citations: str = "loaded",
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: history.Materialize = keep_lazy,
-    page_range: tuple[int, int] | None = None,
     distinct: frozenset[str] | set[str] = frozenset(),
     updated: dict[str, DataFrame] | None = None,
     largest_key: int | None = None,
@@ -146,7 +145,6 @@ def merge_staging(
         staging.mentions,
         bucket_size=bucket_size,
         put=put,
-        page_range=page_range,
         largest_key=largest_key,
     )
     last = F.col("is_last_copy")
@@ -193,11 +191,10 @@ def build_warehouse(
     citations: str = "loaded",
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     put: history.Materialize = keep_lazy,
-    page_range: tuple[int, int] | None = None,
 ) -> tuple[Warehouse, history.AuthorMerge]:
     """The seven merged tables after applying the staged pages (see :func:`merge_staging`)."""
     result = merge_staging(
-        existing, staging, citations=citations, bucket_size=bucket_size, put=put, page_range=page_range
+        existing, staging, citations=citations, bucket_size=bucket_size, put=put
     )
     return result.warehouse, result.authors
 
@@ -250,13 +247,16 @@ def plan_load(
     prefix: str = DEFAULT_ID_PREFIX,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     workspace: Workspace | None = None,
+    store_history: bool = True,
 ) -> tuple[Warehouse, Staging]:
     """The warehouse a load of the cut feed produces, without committing it.
 
     With no ``existing`` warehouse every table starts empty. The classified
     records and the steps of the author history are written once to
     ``workspace`` (a new folder under the checkpoint folder by default); the
-    seven tables are returned as DataFrames over them.
+    seven tables are returned as DataFrames over them. Without
+    ``store_history`` the author history stays a lazy plan, which costs
+    nothing where only tables that do not depend on it are read.
     """
     existing = existing or Warehouse.empty(spark)
     workspace = workspace or Workspace(spark)
@@ -267,8 +267,7 @@ def plan_load(
         staging,
         citations=citations,
         bucket_size=bucket_size,
-        put=workspace.put,
-        page_range=page_range(staging.classified),
+        put=workspace.put if store_history else keep_lazy,
     )
     return wh, staging
 
@@ -335,7 +334,6 @@ def apply_pages(
             citations=citations,
             bucket_size=bucket_size,
             put=workspace.put,
-            page_range=pages,
             distinct=base.distinct,
             updated=updated,
             largest_key=largest_key,
@@ -359,7 +357,8 @@ def apply_pages(
 def _touched_buckets(base: Snapshot, staging: Staging):
     """Stored rows the merge can change, for a bucketed base: the buckets of
     the delivered works and of the mentioned authors (at most one number per
-    bucket reaches the driver), and the largest author key of all.
+    bucket reaches the driver), and the largest author key of all. A fact
+    table that may still hold a work twice is merged as a whole once.
     """
     if not base.paths or not base.buckets:
         return {}, {}, None
@@ -367,7 +366,7 @@ def _touched_buckets(base: Snapshot, staging: Staging):
     keyed = {"fact_works": (staging.deliveries, "work_id"), "dim_authors": (staging.mentions, "author_id")}
     touched = {}
     for name, (rows, key) in keyed.items():
-        if base.paths[name]:
+        if base.paths[name] and (name != "fact_works" or name in base.distinct):
             touched[name] = {r[0] for r in rows.select(bucket_of(F.col(key), n)).distinct().collect()}
         else:
             touched[name] = set(range(n))

@@ -46,15 +46,16 @@ def check_single_current(authors: DataFrame) -> DataFrame:
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Number of child rows whose non-null key the parent lacks, counted per key before the join."""
     keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    counted = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = counted.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
 
 
 def check_institution_fk(authors: DataFrame, institutions: DataFrame) -> DataFrame:
     """Number of author versions whose non-null institution does not exist."""
-    return _orphans(authors, "institution_id", institutions, "institution_id").agg(
-        F.count(F.lit(1)).alias("violations")
-    )
+    return _orphans(authors, "institution_id", institutions, "institution_id")
 
 
 # String columns audited for length, with their declared maximum.
@@ -139,7 +140,7 @@ def check_constraints(wh: Warehouse) -> DataFrame:
                 child,
                 "foreign_key",
                 column,
-                _orphans(tables[child], column, tables[parent], key).agg(F.count(F.lit(1)).alias("violations")),
+                _orphans(tables[child], column, tables[parent], key),
             )
         )
     return reduce(DataFrame.unionByName, parts)

@@ -156,9 +156,6 @@ class Snapshot:
         return _read_folders(self.warehouse.fact_works.sparkSession, self.root, folders, schemas.WAREHOUSE[name])
 
 
-# A table made of more folders than this is rewritten as one folder.
-MAX_FOLDERS_PER_TABLE = 32
-
 # Tables stored in hash buckets of their key: a commit rewrites only the
 # buckets whose keys its pages touch.
 BUCKET_KEYS = {"fact_works": "work_id", "dim_authors": "author_id"}
@@ -233,8 +230,8 @@ def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
     def write(item):
         name, df = item
         if _BUCKET_COLUMN in df.columns:
-            # One shuffle by bucket, so each bucket is written by one task.
-            df.repartition(_BUCKET_COLUMN).write.mode("errorifexists").partitionBy(_BUCKET_COLUMN).parquet(
+            # One shuffle by bucket; a bucket too large for one task is written by several.
+            df.hint("rebalance", F.col(_BUCKET_COLUMN)).write.mode("errorifexists").partitionBy(_BUCKET_COLUMN).parquet(
                 f"{folder}/{name}"
             )
         else:
@@ -262,9 +259,8 @@ def write_snapshot(
 
     ``wh`` holds full tables to write. A table named in ``appends`` is not
     rewritten: only its new rows are written, and the version keeps the
-    folders of ``previous`` for the rest (until the table has more than
-    :data:`MAX_FOLDERS_PER_TABLE` folders; then its full rows from ``wh``
-    are written instead). With ``wh`` None, tables not appended to are kept
+    folders of ``previous`` for the rest (:func:`compact` joins them). With
+    ``wh`` None, tables not appended to are kept
     from ``previous`` by reference. ``distinct`` names the tables written
     free of repeated rows and keys.
 
@@ -292,7 +288,7 @@ def write_snapshot(
     outputs = dict(extra)
     for name in schemas.TABLE_NAMES:
         columns = schemas.WAREHOUSE[name].names
-        if name in appends and previous.paths.get(name) and len(previous.paths[name]) < MAX_FOLDERS_PER_TABLE:
+        if name in appends and previous.paths.get(name):
             outputs[name] = appends[name].select(*columns)
             paths[name] = previous.paths[name] + [f"{vname}/{name}"]
         elif wh is not None and name in BUCKET_KEYS:
@@ -326,6 +322,27 @@ def write_snapshot(
     return read_latest(spark, root)
 
 
+def compact(spark: SparkSession, root: str) -> Snapshot:
+    """Rewrite the newest snapshot so that every table lies in folders of one version.
+
+    Commits only append to some tables, so their number of folders grows with
+    the number of commits. Call this now and then; rows do not change.
+    """
+    latest = read_latest(spark, root)
+    if latest is None:
+        raise ValueError(f"no committed snapshot under {root}")
+    return write_snapshot(
+        spark,
+        root,
+        latest.warehouse,
+        mark=latest.mark,
+        resumable=latest.resumable,
+        extra=latest.extra,
+        previous=latest,
+        distinct=latest.distinct,
+    )
+
+
 def create_warehouse(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> Snapshot:
     """The newest committed snapshot, first creating seven empty tables if none exists.
 

@@ -41,5 +41,3 @@ def test_exclusive_running_sum(spark, bucket_size):
         want[b] = running
         running += n
     assert got == want
-    ranged = exclusive_running_sum(df, "b", "n", "s", bucket_size=bucket_size, order_range=(0, 58))
-    assert {r.b: r.s for r in ranged.collect()} == want

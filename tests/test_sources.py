@@ -1,14 +1,22 @@
 """Landed page documents, the JDBC round trip and cascade deletes."""
 
+import json
 import tempfile
 import uuid
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tables import multiset
 from feeds import frames, golden
 from pubmart import schemas
-from pubmart.operators.cascade import blocked_institution_deletes, cascade_delete
+from pubmart.operators.cascade import (
+    blocked_institution_deletes,
+    cascade_delete,
+    delete_author_versions,
+    delete_concepts,
+)
 from pubmart.plans.load import plan_load
 from pubmart.sources import feed, jdbc, pages_json
 from pubmart.sources.warehouse import table_counts
@@ -39,6 +47,24 @@ def test_landed_pages_round_trip(spark):
     assert feed.feed_bounds(meta, back).last_page == 2
 
 
+def test_page_files_over_several_lines_and_damaged_ones(spark):
+    # Made-up page files: one indented, one with a year that is no number, one cut short.
+    folder = Path(tempfile.mkdtemp(prefix="pubmart-pages-"))
+    page = {"meta": {"next_cursor": "x"}, "results": [{"id": "W1", "title": "One"}, {"id": "W2", "title": "Two"}]}
+    (folder / "page-000000000.json").write_text(json.dumps(page, indent=2))
+    page["results"][0]["publication_year"] = "soon"
+    (folder / "page-000000001.json").write_text(json.dumps(page))
+    landed = pages_json.read_landed_pages(spark, str(folder))
+    found = [(r.batch_id, r.pos, r.id) for r in pages_json.page_records(landed).collect()]
+    assert sorted(found) == [(0, 0, "W1"), (0, 1, "W2"), (1, 0, "W1"), (1, 1, "W2")]
+    assert {r.result_count for r in pages_json.page_metadata(landed).collect()} == {2}
+
+    (folder / "page-000000002.json").write_text(json.dumps(page, indent=2)[:60])
+    landed = pages_json.read_landed_pages(spark, str(folder))
+    with pytest.raises(Exception, match="damaged page file page-000000002.json"):
+        pages_json.page_metadata(landed).collect()
+
+
 def test_jdbc_round_trip(spark):
     records, pages = frames(spark, *golden())
     wh, _ = plan_load(spark, records, pages)
@@ -82,3 +108,17 @@ def test_cascade_delete(spark):
     assert counts["dim_authors"] == 6 and counts["dim_institutions"] == 2
     blocked = blocked_institution_deletes(wh, spark.createDataFrame([("I1",), ("I404",)], "institution_id string"))
     assert [r.institution_id for r in blocked.collect()] == ["I1"]
+
+
+def test_deleting_author_versions_and_concepts_takes_their_links(spark):
+    wh, _ = plan_load(spark, *frames(spark, *golden()))
+    key = wh.bridge_work_authors.agg(F.min("author_key")).first()[0]
+    after = delete_author_versions(wh, spark.createDataFrame([(key,), (key,), (None,)], "author_key long"))
+    for table in ("dim_authors", "bridge_work_authors"):
+        kept = getattr(wh, table).where(F.col("author_key") != key).collect()
+        assert sorted(getattr(after, table).collect(), key=str) == sorted(kept, key=str)
+    concept = wh.bridge_work_concepts.agg(F.min("concept_id")).first()[0]
+    after = delete_concepts(wh, spark.createDataFrame([(concept,)], "concept_id string"))
+    for table in ("dim_concepts", "bridge_work_concepts"):
+        kept = getattr(wh, table).where(F.col("concept_id") != concept).collect()
+        assert sorted(getattr(after, table).collect(), key=str) == sorted(kept, key=str)
