@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubmart.llm import bpe, mixing, quality, secrets, simhash
-from pubmart.llm.common import WORD, tag_rows
+from pubmart.llm.common import WORD, mark_rows, tag_rows
 from pubmart.session import Workspace, new_run_dir, noted_run_dirs, remove_run_dirs
 
 #: Folders of intermediate tables that the stage before has left.
@@ -58,19 +58,25 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 @_stage
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every near-duplicate group."""
-    tagged = Workspace(spark).put("tagged", tag_rows(docs))
+    work = Workspace(spark)
+    tagged = work.put("tagged", tag_rows(docs))
     groups = simhash.near_duplicates(spark, tagged.select(F.col("row_id").alias("id"), "row.text"))
     first = groups.where("id = component").select(F.col("id").alias("row_id"))
-    return tagged.join(first, "row_id").select("row.*")
+    return mark_rows(work, tagged, first).where("marked").select("row.*")
 
 
 @_stage
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
-    versions = docs.select(F.col("doc_id").alias("path"), "text", F.struct("*").alias("row"))
+    work = Workspace(spark)
+    tagged = work.put("tagged", tag_rows(docs))
+    versions = tagged.select(F.col("row_id").alias("path"), "row.text")
     scanned = secrets.scan_secrets(spark, versions, f"{new_run_dir(spark, 'secrets')}/ledger")
-    clean = scanned.withColumn("row", F.col("row").withField("text", secrets.redact(F.col("text"), F.col("spans"))))
-    return clean.select("row.*")
+    found = work.put("found", scanned.where(F.size("spans") > 0).select(F.col("path").alias("row_id"), "spans"))
+    marked = mark_rows(work, tagged, found.select("row_id"))
+    hidden = F.col("row").withField("text", secrets.redact(F.col("row.text"), F.col("spans")))
+    clean = marked.where("marked").join(found, "row_id").select(hidden.alias("row"))
+    return marked.where("not marked").select("row").union(clean).select("row.*")
 
 
 @_stage
