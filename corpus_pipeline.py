@@ -93,9 +93,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 @_stage
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts, and decode them again for inspection."""
-    path = bpe.word_tokenizer()
-    encoded = bpe.encode(docs, path).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-    return bpe.decode(encoded, path)
+    encoded = bpe.round_trip(docs, bpe.word_tokenizer())
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

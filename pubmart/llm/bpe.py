@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from pubmart.llm.common import read_table
 from pubmart.llm.vocabulary import CHUNK, Recent, Vocabulary, read_source, vocabulary
@@ -101,18 +102,48 @@ def encoder(source: str) -> Encoder:
     return Encoder(vocabulary(source))
 
 
-def _replaced(frame: DataFrame, column: str, kind, convert, into: str) -> DataFrame:
-    """``frame`` with ``into`` computed from ``column`` in Arrow batches of bounded size."""
-    names = [name for name in frame.columns if name != into]
-    schema = StructType([frame.schema[name] for name in names]).add(into, kind)
-    arrow = pa.binary() if isinstance(kind, BinaryType) else pa.string()
+@dataclass(frozen=True)
+class Step:
+    """A column ``into`` that ``convert`` makes from the values of ``column``."""
+
+    column: str
+    into: str
+    kind: DataType
+    convert: Callable
+
+
+def _encoding(path: str, column: str, into: str) -> Step:
+    source = read_source(path)
+    return Step(column, into, BinaryType(), lambda text: encoder(source).encode(text or ""))
+
+
+def _decoding(path: str, column: str, into: str) -> Step:
+    source = read_source(path)
+
+    def text(ids: bytes | None) -> str:
+        tokens = vocabulary(source).tokens
+        return " ".join([tokens[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
+
+    return Step(column, into, StringType(), text)
+
+
+def _converted(frame: DataFrame, *steps: Step) -> DataFrame:
+    """``frame`` after the steps, one after the other, in Arrow batches of bounded size."""
+    schema = frame.schema
+    for step in steps:
+        schema = StructType([field for field in schema if field.name != step.into]).add(step.into, step.kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                made = pa.array([convert(value.as_py()) for value in part.column(column)], arrow)
-                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in names), made], [*names, into])
+                columns = dict(zip(part.schema.names, part.columns))
+                for step in steps:
+                    arrow = pa.binary() if isinstance(step.kind, BinaryType) else pa.string()
+                    made = pa.array([step.convert(value.as_py()) for value in columns[step.column]], arrow)
+                    columns.pop(step.into, None)
+                    columns[step.into] = made
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return frame.mapInArrow(run, schema)
 
@@ -123,8 +154,7 @@ def encode(frame: DataFrame, path: str, column: str = "text", into: str = "ids")
     ``path`` names a tokenizer file. The column ``into`` replaces one of that
     name. ``numpy.frombuffer(ids, "<u4")`` unpacks a value.
     """
-    source = read_source(path)
-    return _replaced(frame, column, BinaryType(), lambda text: encoder(source).encode(text or ""), into)
+    return _converted(frame, _encoding(path, column, into))
 
 
 def decode(frame: DataFrame, path: str, column: str = "ids", into: str = "decoded") -> DataFrame:
@@ -132,13 +162,15 @@ def decode(frame: DataFrame, path: str, column: str = "ids", into: str = "decode
 
     That is how the tokenizer's library decodes with a file that names no decoder.
     """
-    source = read_source(path)
+    return _converted(frame, _decoding(path, column, into))
 
-    def text(ids: bytes | None) -> str:
-        tokens = vocabulary(source).tokens
-        return " ".join([tokens[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
 
-    return _replaced(frame, column, StringType(), text, into)
+def round_trip(frame: DataFrame, path: str) -> DataFrame:
+    """Add ``ids`` of ``text`` as :func:`encode` does, and their ``decoded`` text as :func:`decode` does.
+
+    One Python worker does both, so a task holds the vocabulary once.
+    """
+    return _converted(frame, _encoding(path, "text", "ids"), _decoding(path, "ids", "decoded"))
 
 
 def word_tokenizer() -> str:
@@ -149,8 +181,7 @@ def word_tokenizer() -> str:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every stored document, encoded and decoded again."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = encode(documents, word_tokenizer()).select("doc_id", "ids")
-    return decode(encoded, word_tokenizer()).select(
+    return round_trip(documents, word_tokenizer()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

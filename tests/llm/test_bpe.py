@@ -40,6 +40,9 @@ def test_other_columns_stay(spark):
     out = bpe.encode(frame, bpe.word_tokenizer())
     assert out.columns == ["text", "more", "ids"]
     assert [(r.text, r.more, len(r.ids)) for r in out.collect()] == [("hello", [1], 4), (None, None, 0)]
+    both = bpe.round_trip(frame, bpe.word_tokenizer())
+    assert both.columns == ["text", "more", "ids", "decoded"]
+    assert both.collect() == bpe.decode(out, bpe.word_tokenizer()).collect()
 
 
 def test_empty_table(spark, folder):
