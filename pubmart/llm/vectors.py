@@ -52,7 +52,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def fit_centres(nodes: DataFrame) -> dict[int, np.ndarray]:
-    """Cluster centres of every label, by spherical k-means on a bounded sample."""
+    """Cluster centres of the labels in a bounded sample, by spherical k-means; small labels may have none."""
     total = nodes.count()
     share = min(1.0, SAMPLE / max(total, 1))
     picked = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20))).select("label", "vector")
@@ -71,17 +71,22 @@ def fit_centres(nodes: DataFrame) -> dict[int, np.ndarray]:
 
 
 def _sharded(work: Workspace, nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
-    """One row per vector and part of a shard to search: ``shard``, ``a``, ``b`` and the vector's own ``part``."""
+    """One row per vector and part of a shard to search: ``shard``, ``a``, ``b`` and the vector's own ``part``.
+
+    All vectors of a label without centres share one shard.
+    """
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for label, group in frame.groupby("label"):
-                near = np.argsort(-(_unit(group["vector"]) @ centres[label].T), axis=1)[:, :overlap]
+                if label in centres:
+                    near = np.argsort(-(_unit(group["vector"]) @ centres[label].T), axis=1)[:, :overlap]
+                else:
+                    near = np.zeros((len(group), 1))
                 yield group.assign(shards=list(near.astype(np.int32)))
 
     schema = "node bigint, label int, vector array<double>, weight bigint, shards array<int>"
-    known = nodes.where(F.col("label").isin(list(centres)))
-    placed = known.select("node", "label", "vector", "weight").mapInPandas(assign, schema)
+    placed = nodes.select("node", "label", "vector", "weight").mapInPandas(assign, schema)
     placed = work.put("placed", placed.withColumn("shard", F.explode("shards")))
     sizes = placed.groupBy("label", "shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")

@@ -56,6 +56,17 @@ def test_job_matches_all_pairs(spark, tmp_path, monkeypatch):
     assert got[0].recall >= 0.95
 
 
+def test_labels_outside_the_sample_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SAMPLE", 40)
+    draw = np.random.default_rng(8)
+    rows = []
+    for label in range(200):
+        base = draw.normal(size=16)
+        rows += [(len(rows) + i, (base + draw.normal(scale=0.02, size=16)).tolist(), label) for i in range(3)]
+    got = vectors.near_vectors(spark, spark.createDataFrame(rows, "id bigint, vector array<float>, label int")).collect()
+    assert sorted((r.id, r.links, r.component) for r in got) == [(i, 2, i - i % 3) for i in range(600)]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert vectors.embedding_groups(spark, str(tmp_path)).count() == 0
