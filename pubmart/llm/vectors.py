@@ -37,8 +37,8 @@ THRESHOLD = 0.93
 CLUSTER, PART = 1000, 4000
 #: The centres are fitted on at most this many vectors, ten or more for each.
 SAMPLE = 50_000
-#: Vectors of the audit, and the share of their links that must be found.
-AUDIT, RECALL = 1000, 0.95
+#: Vectors of the audit, the most neighbours of one that has few, and the share that must be found.
+AUDIT, FEW, RECALL = 1000, 16, 0.95
 #: Links kept per vector, near and far vectors considered, and how much longer a kept detour may be.
 DEGREE, NEAR, FAR, DETOUR = 16, 32, 16, 1.2
 ENTRIES, BEAM = 16, 8
@@ -138,7 +138,7 @@ def _labels(roots: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def _search(frame: pd.DataFrame, threshold: float, batch: int = 128) -> pd.DataFrame:
-    """Every vector's links in one shard: their summed weight, and one group member to hold on to."""
+    """Every vector's links in one shard: their summed weight, their number, and one group member to hold on to."""
     rows, nodes = _unit(frame["vector"]), frame["node"].to_numpy()
     size, weight = len(rows), frame["weight"].to_numpy()
     place = pd.Series(np.arange(size), index=nodes)
@@ -154,7 +154,7 @@ def _search(frame: pd.DataFrame, threshold: float, batch: int = 128) -> pd.DataF
         entries.append(int(reach.argmin()))
         reach = np.maximum(reach, rows @ rows[entries[-1]])
 
-    sums, roots = np.zeros(size, np.int64), np.arange(size)
+    sums, near, roots = np.zeros(size, np.int64), np.zeros(size, np.int64), np.arange(size)
     for begin in range(0, size, batch):
         count = min(batch, size - begin)
         seen = np.zeros((count, size), bool)
@@ -188,13 +188,18 @@ def _search(frame: pd.DataFrame, threshold: float, batch: int = 128) -> pd.DataF
         spans = (np.minimum(part[one], part[two]) == a) & (np.maximum(part[one], part[two]) == b)
         counts = first & spans & (one != two)
         sums += np.bincount(one[counts], weight[two[counts]], size).astype(np.int64)
-    return pd.DataFrame({"node": nodes, "links": sums, "root": nodes[roots]})
+        near += np.bincount(one[counts], minlength=size)
+    return pd.DataFrame({"node": nodes, "links": sums, "near": near, "root": nodes[roots]})
 
 
 def _recall(nodes: DataFrame, linked: DataFrame, threshold: float) -> float:
-    """The share of links found for a bounded set of vectors, compared with all others."""
+    """The mean share of its neighbours that a vector found, for a bounded set compared with all others.
+
+    Equal vectors are one neighbour. Vectors with few neighbours and those with
+    many have a mean each, and the lower counts, so neither hides losses of the other.
+    """
     queries = nodes.join(linked, "node", "left").orderBy(F.xxhash64("node")).limit(AUDIT)
-    queries = queries.select("node", "label", "vector", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
+    queries = queries.select("node", "label", "vector", F.coalesce("near", F.lit(0)).alias("near")).toPandas()
     if not len(queries):
         return 1.0
     wanted, labels, own = _unit(queries["vector"]), queries["label"].to_numpy(), queries["node"].to_numpy()
@@ -204,13 +209,15 @@ def _recall(nodes: DataFrame, linked: DataFrame, threshold: float) -> float:
         for frame in frames:
             near = wanted @ _unit(frame["vector"]).T >= threshold
             near &= (labels[:, None] == frame["label"].to_numpy()) & (own[:, None] != frame["node"].to_numpy())
-            total += near @ frame["weight"].to_numpy()
-        yield pd.DataFrame({"query": np.arange(len(total)), "links": total})
+            total += near.sum(1)
+        yield pd.DataFrame({"query": np.arange(len(total)), "near": total})
 
-    truth = nodes.select("node", "label", "vector", "weight").mapInPandas(compare, "query int, links bigint")
-    truth = truth.groupBy("query").agg(F.sum("links").alias("links")).toPandas().set_index("query")["links"]
-    found = np.minimum(queries["links"].to_numpy(), truth.reindex(range(len(queries))).to_numpy())
-    return float(found.sum() / truth.sum()) if truth.sum() else 1.0
+    truth = nodes.select("node", "label", "vector").mapInPandas(compare, "query int, near bigint")
+    truth = truth.groupBy("query").agg(F.sum("near").alias("near")).toPandas().set_index("query")["near"]
+    truth = truth.reindex(range(len(queries))).to_numpy()
+    share = np.minimum(queries["near"].to_numpy(), truth) / np.maximum(truth, 1)
+    groups = [share[(truth > 0) & (truth <= FEW)], share[truth > FEW]]
+    return min([float(group.mean()) for group in groups if len(group)], default=1.0)
 
 
 def link_vectors(work: Workspace, nodes: DataFrame, threshold: float, overlap: int = 2) -> tuple[DataFrame, DataFrame, float]:
@@ -227,9 +234,9 @@ def link_vectors(work: Workspace, nodes: DataFrame, threshold: float, overlap: i
         lists = members.groupBy(*key).applyInPandas(_build, "node bigint, next array<bigint>")
         graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
         searched = members.join(work.put("graph", graph), "node", "left").groupBy(*key)
-        found = searched.applyInPandas(lambda frame: _search(frame, threshold), "node bigint, links bigint, root bigint")
+        found = searched.applyInPandas(lambda frame: _search(frame, threshold), "node bigint, links bigint, near bigint, root bigint")
         found = work.put("found", found)
-        sums = work.put("sums", found.groupBy("node").agg(F.sum("links").alias("links")))
+        sums = work.put("sums", found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("near").alias("near")))
         recall = _recall(nodes, sums, threshold)
         if recall >= RECALL or overlap >= most:
             return sums, found.select("node", "root"), recall

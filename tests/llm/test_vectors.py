@@ -3,6 +3,7 @@
 import numpy as np
 
 from pubmart.llm import vectors
+from pubmart.session import Workspace
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -67,6 +68,22 @@ def test_labels_outside_the_sample_are_searched(spark, monkeypatch):
     assert sorted((r.id, r.links, r.component) for r in got) == [(i, 2, i - i % 3) for i in range(600)]
 
 
+def test_crowds_do_not_hide_lost_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CLUSTER", 20)
+    monkeypatch.setattr(vectors, "SAMPLE", 500)
+    draw = np.random.default_rng(3)
+    bases = np.repeat(draw.normal(size=(805, 32)), [2] * 800 + [100] * 5, axis=0)
+    noise = np.where(np.arange(len(bases)) < 1600, 0.2, 0.02)[:, None]
+    rows = bases + noise * draw.normal(size=bases.shape)
+    nodes = [(i, 0, row.tolist(), 1) for i, row in enumerate(rows)]
+    nodes = spark.createDataFrame(nodes, "node bigint, label int, vector array<double>, weight bigint")
+    sums, _, recall = vectors.link_vectors(Workspace(spark), nodes, 0.93, overlap=1)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = int((unit[:1600] @ unit.T >= 0.93).sum()) - 1600
+    found = sums.where("node < 1600").groupBy().sum("links").first()[0]
+    assert pairs > 1000 and found >= 0.95 * pairs and recall >= 0.95
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert vectors.embedding_groups(spark, str(tmp_path)).count() == 0
