@@ -7,7 +7,8 @@ vector has in several shards are united. A search then starts from a shard's
 medoids, moves greedily towards the query, and once within range follows
 every link whose vector is in range too. Found pairs are verified by their
 cosine in double precision. A bounded audit against all vectors measures the
-recall; while it is too low, the work is repeated with more shards a vector.
+recall; while it is too low, the work is repeated with more shards a vector,
+and once every vector is in all shards, all pairs of a label are compared.
 
 Equal vectors are one node with a weight, and a shard that outgrows a task is
 cut into parts whose pairs are searched one by one. Only sums and one link
@@ -192,6 +193,21 @@ def _search(frame: pd.DataFrame, threshold: float, batch: int = 128) -> pd.DataF
     return pd.DataFrame({"node": nodes, "links": sums, "near": near, "root": nodes[roots]})
 
 
+def _compare(frame: pd.DataFrame, threshold: float, batch: int = 256) -> pd.DataFrame:
+    """What :func:`_search` returns, from all pairs that span the two parts."""
+    rows, nodes = _unit(frame["vector"]), frame["node"].to_numpy()
+    weight, part, a, b = frame["weight"].to_numpy(), frame["part"].to_numpy(), frame["a"].iat[0], frame["b"].iat[0]
+    sums, near, roots = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for begin in range(0, len(rows), batch):
+        own = np.arange(begin, min(begin + batch, len(rows)))
+        close = (rows[own] @ rows.T >= threshold) & (own[:, None] != np.arange(len(rows)))
+        close &= (np.minimum(part[own][:, None], part) == a) & (np.maximum(part[own][:, None], part) == b)
+        sums[own], near[own] = close @ weight, close.sum(1)
+        one, two = np.nonzero(close)
+        roots = _labels(roots, own[one], two)
+    return pd.DataFrame({"node": nodes, "links": sums, "near": near, "root": nodes[roots]})
+
+
 def _recall(nodes: DataFrame, linked: DataFrame, threshold: float) -> float:
     """The mean share of its neighbours that a vector found, for a bounded set compared with all others.
 
@@ -228,18 +244,23 @@ def link_vectors(work: Workspace, nodes: DataFrame, threshold: float, overlap: i
     """
     centres = fit_centres(nodes)
     most = max([len(found) for found in centres.values()], default=1)
+    key, schema = ["label", "shard", "a", "b"], "node bigint, links bigint, near bigint, root bigint"
+    exact = False
     while True:
-        members = _sharded(work, nodes, centres, overlap)
-        key = ["label", "shard", "a", "b"]
-        lists = members.groupBy(*key).applyInPandas(_build, "node bigint, next array<bigint>")
-        graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
-        searched = members.join(work.put("graph", graph), "node", "left").groupBy(*key)
-        found = searched.applyInPandas(lambda frame: _search(frame, threshold), "node bigint, links bigint, near bigint, root bigint")
+        members = _sharded(work, nodes, {} if exact else centres, overlap)
+        if exact:
+            found = members.groupBy(*key).applyInPandas(lambda frame: _compare(frame, threshold), schema)
+        else:
+            lists = members.groupBy(*key).applyInPandas(_build, "node bigint, next array<bigint>")
+            graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
+            searched = members.join(work.put("graph", graph), "node", "left").groupBy(*key)
+            found = searched.applyInPandas(lambda frame: _search(frame, threshold), schema)
         found = work.put("found", found)
         sums = work.put("sums", found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("near").alias("near")))
         recall = _recall(nodes, sums, threshold)
-        if recall >= RECALL or overlap >= most:
+        if recall >= RECALL or exact:
             return sums, found.select("node", "root"), recall
+        exact = overlap >= most
         overlap *= 2
 
 

@@ -1,6 +1,7 @@
 """Links of embeddings against a comparison of all pairs."""
 
 import numpy as np
+import pandas as pd
 
 from pubmart.llm import vectors
 from pubmart.session import Workspace
@@ -84,6 +85,19 @@ def test_crowds_do_not_hide_lost_pairs(spark, monkeypatch):
     assert pairs > 1000 and found >= 0.95 * pairs and recall >= 0.95
 
 
+def test_a_search_that_misses_links_ends_in_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART", 150)
+    monkeypatch.setattr(vectors, "_build", lambda frame: pd.DataFrame({"node": [], "next": []}, dtype=object))
+    draw = np.random.default_rng(5)
+    bases = np.repeat(draw.normal(size=(200, 16)), 2, axis=0)
+    rows = [(i, row.tolist(), 0) for i, row in enumerate(bases + draw.normal(scale=0.02, size=bases.shape))]
+    rows.append((400, rows[0][1], 0))
+    got = vectors.near_vectors(spark, spark.createDataFrame(rows, "id bigint, vector array<float>, label int")).collect()
+    want = [(i, 2 if i in (0, 1, 400) else 1, 0 if i == 400 else i - i % 2) for i in range(401)]
+    assert sorted((r.id, r.links, r.component) for r in got) == want
+    assert got[0].recall == 1
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert vectors.embedding_groups(spark, str(tmp_path)).count() == 0
