@@ -5,7 +5,8 @@ what is hardly text at all (too few words, or mostly repeated passages). The
 other limits are learned: every language and source gets a quantile sketch of
 each measure, and a document is rejected when it lies far outside the usual
 range of its own group. Sketches merge, so partitions are summarised before
-the shuffle, and groups with few documents borrow the sketch of the corpus.
+the shuffle, and the fewer documents a group has, the more its limits lean on
+those of its language and of the corpus.
 
 Defined results: a null text counts as an empty one (no words, so it fails);
 null languages and sources form groups of their own; repeated rows are judged
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubmart.llm.common import WORD, let, read_table, text_of
@@ -115,7 +116,9 @@ def limits(measured: DataFrame, min_documents: int = 200, spread: float = 4.0, k
 
     The range reaches ``spread`` times the distance from the median to the
     quartile (at least the measure's slack) to either side of the median.
-    Groups under ``min_documents`` use the merged sketch of the whole corpus.
+    The quantiles of a group under ``min_documents`` are a mean of its own,
+    weighted by its share of that number, and those of its language, which
+    lean on the whole corpus in the same way.
     Documents that fail the fixed rules do not count towards the quantiles.
     """
     sound = measured.where(~failed(F.col("n_words"), F.col("n_repeat_words")))
@@ -126,10 +129,22 @@ def limits(measured: DataFrame, min_documents: int = 200, spread: float = 4.0, k
     )
     whole = groups.agg(*[F.kll_merge_agg_double(m.name, F.lit(k)).alias(m.name) for m in shares])
     at = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+    language = Window.partitionBy("lang")
+    groups = groups.withColumns(
+        {"_n": F.sum("n").over(language)}
+        | {f"_{m.name}": F.kll_merge_agg_double(m.name, F.lit(k)).over(language) for m in shares}
+    )
+
+    def blend(name: str, q: float) -> Column:
+        value = at(whole.select(name).scalar(), q)
+        for n, sketch in (("_n", f"_{name}"), ("n", name)):
+            weight = F.least(F.col(n) / min_documents, F.lit(1.0))
+            value = weight * at(F.col(sketch), q) + (1 - weight) * value
+        return value
+
     out = [F.col("lang"), F.col("source")]
     for m in shares:
-        sketch = F.when(F.col("n") >= min_documents, F.col(m.name)).otherwise(whole.select(m.name).scalar())
-        low, middle, high = at(sketch, 0.25), at(sketch, 0.5), at(sketch, 0.75)
+        low, middle, high = blend(m.name, 0.25), blend(m.name, 0.5), blend(m.name, 0.75)
         out.append((middle + spread * F.greatest(high - middle, F.lit(m.slack))).alias(f"{m.name}_max"))
         if m.both:
             out.append((middle - spread * F.greatest(middle - low, F.lit(m.slack))).alias(f"{m.name}_min"))

@@ -50,5 +50,16 @@ def test_limits_follow_each_group(spark, folder):
     assert not kept[2000] and kept[2002]
 
 
+def test_small_groups_have_a_say_in_their_limits(spark, folder):
+    draw = random.Random(9)
+    prose = lambda: ["".join(draw.choice("abcdefghij") for _ in range(draw.randrange(3, 8))) for _ in range(40)]
+    rows = [(i, " ".join(prose()), "en", "web") for i in range(800)]
+    rows += [(1000 + i, " | ".join(prose()), "en", "tables") for i in range(199)]
+    rows += [(2000, " | ".join(prose()), "en", "web")]
+    kept = {r.doc_id: r.kept for r in quality.document_quality(spark, folder(rows)).collect()}
+    assert all(kept[i] for i in kept if 1000 <= i < 2000)
+    assert not kept[2000]
+
+
 def test_empty_table(spark, folder):
     assert quality.document_quality(spark, folder([])).count() == 0
