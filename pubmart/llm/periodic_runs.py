@@ -8,9 +8,9 @@ These words are the candidates: one for every position and order. How far a
 candidate's period reaches to either side is a longest common extension, which
 the suffix trees of the words and of their reversal answer in constant time.
 
-A word of a run occurs at least four times in it. So words that occur less
-often cut a text into sections that can be searched apart, again and again,
-and most texts need no tree at all.
+Three neighbouring words of a run occur at least three times in it. So
+triples that occur less often cut a text into sections that can be searched
+apart, again and again, and most texts need no tree at all.
 
 Defined results: a null text counts as an empty one, without runs; repeated
 rows are reported alike; an empty table gives an empty result. Texts of any
@@ -28,25 +28,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubmart.llm.suffix_tree import Extensions
+from pubmart.llm.word_hashes import slices
 
 PERIODS = 4
 LEAST = 6
+#: Words that texts are gathered up to for one pair of trees; a longer section has a pair of its own.
+TREE = 1 << 14
+_MIX = np.int64(0x5851F42D4C957F2D)
 
 _RUN = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("period", pa.int32())])
 
 
 def sections(words: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The parts (start, end) of a sequence in which every word occurs often enough for a run."""
-    todo = [(0, len(words))] if len(words) >= LEAST else []
+    """The parts (start, end) of a sequence in which every triple of words occurs often enough for a run.
+
+    Triples are compared by a hash; where two share one, a part may be larger than needed.
+    """
+    triples = (words[:-2] * _MIX + words[1:-1]) * _MIX + words[2:]
+    todo = [(0, len(triples))]
     while todo:
         start, end = todo.pop()
-        _, kinds, counts = np.unique(words[start:end], return_inverse=True, return_counts=True)
-        rare = np.flatnonzero(counts[kinds] < PERIODS) + start
+        if end - start + 2 < LEAST:
+            continue
+        _, kinds, counts = np.unique(triples[start:end], return_inverse=True, return_counts=True)
+        rare = np.flatnonzero(counts[kinds] < PERIODS - 1) + start
         if not len(rare):
-            yield start, end
+            yield start, end + 2
             continue
-        edges = [start - 1, *rare.tolist(), end]
-        todo += [(a + 1, b) for a, b in zip(edges, edges[1:]) if b - a > LEAST]
+        edges = np.concatenate([[start - 1], rare, [end]])
+        wide = np.flatnonzero(np.diff(edges) + 1 >= LEAST)
+        todo += zip((edges[wide] + 1).tolist(), edges[wide + 1].tolist())
 
 
 def lyndon_ends(rank: list[int]) -> list[int]:
@@ -60,26 +71,49 @@ def lyndon_ends(rank: list[int]) -> list[int]:
     return ends
 
 
-def runs(words: np.ndarray) -> np.ndarray:
-    """All runs of a sequence of numbers as rows (start, length, period), by start and period."""
-    found = [np.empty((0, 3), np.int64)]
-    for first, last in sections(words):
-        _, part = np.unique(words[first:last], return_inverse=True)
-        size = last - first
-        onwards = Extensions(part)
-        rank = onwards.rank[:size]
-        start = np.tile(np.arange(size), 2)
-        end = np.array(lyndon_ends(rank.tolist()) + lyndon_ends((-rank).tolist()))
-        right = end + onwards.agree(start, end)
-        del onwards
-        left = start - Extensions(part[::-1]).agree(size - start, size - end)
-        period, length = end - start, right - left
-        whole = length >= np.maximum(LEAST, PERIODS * period)
-        found.append(np.stack([left + first, length, period], axis=1)[whole])
-    # A candidate cut off by the section's end may be several periods long; the shortest one counts.
-    rows = np.unique(np.concatenate(found), axis=0)
-    rows = rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]
-    return rows[np.lexsort((rows[:, 2], rows[:, 0]))]
+def extended(symbols: np.ndarray) -> np.ndarray:
+    """The runs of a sequence of numbers as rows (start, length, period), from all Lyndon candidates."""
+    size = len(symbols)
+    onwards = Extensions(symbols)
+    rank = onwards.rank[:size]
+    start = np.tile(np.arange(size), 2)
+    end = np.array(lyndon_ends(rank.tolist()) + lyndon_ends((-rank).tolist()))
+    right = end + onwards.agree(start, end)
+    del onwards
+    left = start - Extensions(symbols[::-1]).agree(size - start, size - end)
+    period, length = end - start, right - left
+    whole = length >= np.maximum(LEAST, PERIODS * period)
+    rows = np.unique(np.stack([left, length, period], axis=1)[whole], axis=0)
+    # A candidate cut off by the end may be several periods long; the shortest one counts.
+    return rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]
+
+
+def runs(texts: list[list]) -> np.ndarray:
+    """All runs of lists of words as rows (text, start, length, period), in this order but for the length.
+
+    Sections of several texts share a tree, up to a bound; between them stand
+    numbers that occur once, which no run contains.
+    """
+    found, places, symbols, numbers = [np.empty((0, 4), np.int64)], [], [], {}
+
+    def search() -> None:
+        rows, starts = extended(np.array(symbols)), np.array([place[0] for place in places])
+        section = np.searchsorted(starts, rows[:, 0], "right") - 1
+        text, first = np.array([place[1:] for place in places])[section].T
+        found.append(np.column_stack([text, rows[:, 0] - starts[section] + first, rows[:, 1:]]))
+
+    for text, words in enumerate(texts):
+        for first, last in sections(np.fromiter(map(hash, words), np.int64, len(words))):
+            places.append((len(symbols), text, first))
+            symbols += [numbers.setdefault(word, len(numbers)) for word in words[first:last]]
+            symbols.append(numbers.setdefault((text, first), len(numbers)))
+            if len(symbols) >= TREE:
+                search()
+                places, symbols, numbers = [], [], {}
+    if symbols:
+        search()
+    rows = np.concatenate(found)
+    return rows[np.lexsort((rows[:, 3], rows[:, 1], rows[:, 0]))]
 
 
 def collapsed(words: list[bytes], found: np.ndarray) -> bytes:
@@ -100,19 +134,14 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges, parts, texts = [0], [], []
-            for text in batch.column("text").cast(pa.binary()):
-                words = (text.as_py() or b"").split()
-                numbers: dict[bytes, int] = {}
-                found = runs(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
-                parts.append(found)
-                edges.append(edges[-1] + len(found))
-                texts.append(collapsed(words, found))
-            rows = np.concatenate(parts).astype(np.int32) if parts else np.empty((0, 3), np.int32)
-            places = pa.StructArray.from_arrays([pa.array(c) for c in rows.T], fields=list(_RUN))
-            listed = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), places)
-            columns = [batch.column("id"), listed, pa.array(texts, pa.binary()).cast(pa.string())]
+        for part in (part for batch in batches for part in slices(batch)):
+            texts = [(text.as_py() or b"").split() for text in part.column("text").cast(pa.binary())]
+            rows = runs(texts)
+            edges = np.searchsorted(rows[:, 0], np.arange(len(texts) + 1))
+            short = [collapsed(words, rows[a:b, 1:]) for words, a, b in zip(texts, edges, edges[1:])]
+            places = [pa.array(column, pa.int32()) for column in rows[:, 1:].T]
+            listed = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(places, fields=list(_RUN)))
+            columns = [part.column("id"), listed, pa.array(short, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "runs", "collapsed"])
 
     kind = documents.schema["id"].dataType.simpleString()

@@ -71,27 +71,27 @@ class Extensions:
         size = len(symbols)
         kinds = int(symbols.max()) + 2
         edges, starts, ends = _grow([*(symbols + 1).tolist(), 0], kinds)
-        children: list[list[int] | None] = [None] * len(starts)
-        for key in sorted(edges, reverse=True):
-            parent = key // kinds
-            if children[parent] is None:
-                children[parent] = []
-            children[parent].append(edges[key])
+        keys = np.fromiter(edges.keys(), np.int64, len(edges))
+        order = np.argsort(-keys)
+        children = np.fromiter(edges.values(), np.int64, len(edges))[order].tolist()
+        upto = np.cumsum(np.bincount(keys // kinds, minlength=len(starts))[::-1])[::-1]
+        upto = [*upto.tolist(), 0]
+        spans = (np.array(ends) - np.array(starts)).tolist()
         leaves, shallowest, low = [], [], 0
-        tour = [(0, 0)]
+        tour, above = [0], [0]
         while tour:
-            node, depth = tour.pop()
-            below = children[node]
-            if node < 0:
-                low = min(low, depth)
-            elif below is None:
-                leaves.append(size + 1 - depth - ends[node] + starts[node])
+            node, depth = tour.pop(), above.pop()
+            if depth < low:
+                low = depth
+            depth += spans[node]
+            first, last = upto[node + 1], upto[node]
+            if first == last:
+                leaves.append(size + 1 - depth)
                 shallowest.append(low)
                 low = size + 1
             else:
-                depth += ends[node] - starts[node]
-                for child in below:
-                    tour += ((child, depth), (-1, depth))
+                tour += children[first:last]
+                above += [depth] * (last - first)
         self.rank = np.empty(size + 1, np.int64)
         self.rank[leaves] = np.arange(size + 1)
         self._least = [np.array(shallowest, np.int32)]

@@ -1,6 +1,7 @@
 """Runs of words against a search of every period at every place."""
 
 import random
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
@@ -30,9 +31,11 @@ periodic = st.builds(lambda a, b, n, c: a + b * n + c, sequences, st.lists(st.in
 
 
 @settings(max_examples=600, deadline=None)
-@given(sequences | periodic)
-def test_runs(words):
-    assert [tuple(r) for r in periodic_runs.runs(np.array(words, np.int64)).tolist()] == searched(words)
+@given(st.lists(sequences | periodic, max_size=4), st.sampled_from([1, 40, 1 << 14]))
+def test_runs(texts, tree):
+    with mock.patch.object(periodic_runs, "TREE", tree):
+        got = [tuple(r) for r in periodic_runs.runs(texts).tolist()]
+    assert got == [(i, *run) for i, words in enumerate(texts) for run in searched(words)]
 
 
 @settings(max_examples=200, deadline=None)
