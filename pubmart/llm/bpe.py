@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from pubmart.llm.common import read_table
-from pubmart.llm.vocabulary import CHUNK, Recent, Vocabulary, read_source, vocabulary
+from pubmart.llm.vocabulary import Recent, Vocabulary, chunks, read_source, vocabulary
 
 #: Rows turned into one output batch, which bounds a task's memory.
 ROWS = 256
@@ -35,39 +35,37 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
     """Merge symbols by rank, leftmost first, until no pair has a rank.
 
     A leaf holds ``rank * len(symbols) + position``, so the least is the
-    leftmost pair of the lowest rank.
+    leftmost pair of the lowest rank. There is one leaf for each pair.
     """
-    count = len(symbols)
-    if count < 2:
+    count, found = len(symbols), merges.get
+    pairs, none = count - 1, (len(merges) + 1) * count
+    if pairs < 1:
         return symbols
-    width, none, found = 1 << (count - 1).bit_length(), (len(merges) + 1) * count, merges.get
-    tree = [none] * (2 * width)
-    for i in range(count - 1):
+    tree = [none] * (2 * pairs)
+    for i in range(pairs):
         if pair := found((symbols[i], symbols[i + 1])):
-            tree[width + i] = pair[0] * count + i
-    for node in range(width - 1, 0, -1):
+            tree[pairs + i] = pair[0] * count + i
+    for node in range(pairs - 1, 0, -1):
         a, b = tree[2 * node], tree[2 * node + 1]
         tree[node] = a if a < b else b
 
-    after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+    after, before = list(range(1, count + 1)), list(range(-1, pairs))
     while tree[1] < none:
         left = tree[1] % count
         right = after[left]
         symbols[left] = made = merges[symbols[left], symbols[right]][1]
         symbols[right] = -1
         after[left] = following = after[right]
-        changed = [(right, none)]
+        changed = [(left, none)]
         if following < count:
             before[following] = left
             pair = found((made, symbols[following]))
-            changed.append((left, pair[0] * count + left if pair else none))
-        else:
-            changed.append((left, none))
+            changed = [(right, none), (left, pair[0] * count + left if pair else none)]
         if (previous := before[left]) >= 0:
             pair = found((symbols[previous], made))
             changed.append((previous, pair[0] * count + previous if pair else none))
         for leaf, value in changed:
-            node = width + leaf
+            node = pairs + leaf
             tree[node] = value
             while node := node >> 1:
                 a, b = tree[2 * node], tree[2 * node + 1]
@@ -93,7 +91,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._chunks.__getitem__, CHUNK.findall(text)))
+        return b"".join(map(self._chunks.__getitem__, chunks(text)))
 
 
 @lru_cache(maxsize=4)

@@ -17,6 +17,15 @@ from tokenizers import Tokenizer
 #: A run of anything but Unicode white space.
 CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
+#: What Python also splits at, though it isn't white space.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+
+def chunks(text: str) -> list[str]:
+    """The chunks of a text: what stands between white space."""
+    return CHUNK.findall(text) if any(mark in text for mark in _SEPARATORS) else text.split()
+
+
 #: Chunks or pre-tokens that each Python worker remembers in either generation.
 REMEMBERED = 1 << 18
 
