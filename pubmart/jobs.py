@@ -10,9 +10,12 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubmart import schemas
 from pubmart.operators import bridges, extract, history, merge, normalize
 from pubmart.operators.cascade import cascade_delete as _cascade_delete
 from pubmart.plans import analytics, quality
@@ -45,10 +48,12 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> Warehouse:
     return read_snapshot_files(spark, data_dir)
 
 
-def cut_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records of the pages kept by the cut (no target)."""
+def cut_feed_records(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = schemas.SOURCE_COLUMNS
+) -> DataFrame:
+    """Distinct records of the pages kept by the cut (no target), with the given source fields."""
     records, pages = read_feed(spark, data_dir)
-    return feed.cut_records(records, pages, feed.feed_bounds(pages, records))
+    return feed.cut_records(records, pages, feed.feed_bounds(pages, records), columns)
 
 
 def staged_cut_feed(spark: SparkSession, data_dir: str) -> loading.Staging:
@@ -79,27 +84,27 @@ def cut_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_target(spark: SparkSession, data_dir: str, target: int = feed.DEFAULT_TARGET) -> DataFrame:
     """The first ``target`` records of the cut feed."""
-    return feed.take_target(cut_feed_records(spark, data_dir), target).select("batch_id", "pos", "id")
+    return feed.take_target(cut_feed_records(spark, data_dir, ["id"]), target).select("batch_id", "pos", "id")
 
 
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw entity id of the cut feed with its clean form."""
-    return normalize.normalize_ids(cut_feed_records(spark, data_dir))
+    return normalize.normalize_ids(cut_feed_records(spark, data_dir, ["id", "authorships", "concepts", "referenced_works"]))
 
 
 def resolve_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved publication date of every cut-feed record."""
-    return normalize.resolve_dates(cut_feed_records(spark, data_dir))
+    return normalize.resolve_dates(cut_feed_records(spark, data_dir, ["publication_date", "publication_year"]))
 
 
 def valid_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut-feed records with a usable id and title."""
-    return normalize.valid_works(cut_feed_records(spark, data_dir))
+    return normalize.valid_works(cut_feed_records(spark, data_dir, ["id", "title", "display_name"]))
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut-feed records the load skips, with the first reason."""
-    return normalize.quarantine_records(cut_feed_records(spark, data_dir))
+    return normalize.quarantine_records(cut_feed_records(spark, data_dir, ["id", "title", "display_name", "authorships", "concepts"]))
 
 
 def project_works(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ from pubmart.sources.feed import CUT_FEED_CTE
 
 TITLE_MAX_LENGTH = 5000
 
+#: Optional column of raw records: some field had the wrong type when the record was decoded.
+MISTYPED = "mistyped"
+
 # Reasons a record is skipped, in the order they are tested.
 REJECT_REASONS = [
+    "mistyped_field",
     "missing_id",
     "missing_title",
     "null_authorship",
@@ -90,7 +94,10 @@ def reject_reason(prefix: str = DEFAULT_ID_PREFIX) -> Column:
 
 def with_reason(records: DataFrame, prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
     """The records with a ``reject_reason`` column (null for accepted records)."""
-    return records.withColumn("reject_reason", reject_reason(prefix))
+    reason = reject_reason(prefix)
+    if MISTYPED in records.columns:
+        reason = F.when(F.col(MISTYPED), F.lit("mistyped_field")).otherwise(reason)
+    return records.withColumn("reject_reason", reason)
 
 
 def quarantine_records(records: DataFrame, prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:

@@ -298,9 +298,11 @@ def apply_pages(
     ``rejected_records`` table. The new mark is the last page applied, so a
     page whose records were all rejected still advances it. Pages up to the
     stored mark are committed already and are skipped, so a replay changes
-    nothing; rejected records of earlier commits are kept.
+    nothing; rejected records of earlier commits are kept. A store whose
+    last page was cut at a target takes no more pages.
     """
     base = base or create_warehouse(spark, root)
+    check_continuable(base)
     if base.mark is not None:
         records = records.filter(F.col("batch_id") > base.mark)
     workspace = Workspace(spark)
@@ -393,7 +395,8 @@ def load_warehouse(
     Creates the seven empty tables if ``root`` holds no snapshot, cuts the
     feed at its end and at the target, quarantines rejected records with
     their reasons and commits one snapshot whose mark is the last page. The
-    snapshot is marked not resumable when the target cut a page in two.
+    snapshot is marked not resumable when the target cut a page in two; later
+    loads into the same store then fail instead of skipping records.
     """
     sl = slice_feed(records, pages, target=target)
     return apply_pages(
@@ -407,6 +410,19 @@ def load_warehouse(
     )
 
 
+def check_continuable(base: Snapshot) -> None:
+    """Fail if the newest load stopped within a page.
+
+    The rest of that page could not be added as if the page had been applied
+    at once, and skipping it would lose its records for good.
+    """
+    if not base.resumable:
+        raise ValueError(
+            f"the last load stopped within page {base.mark} at its target, so no load can continue it; "
+            "load into a new store with the larger target"
+        )
+
+
 class FeedGapError(RuntimeError):
     """Pages to apply do not follow the mark without a gap."""
 
@@ -474,8 +490,7 @@ def resume_load(
     base = read_latest(spark, root)
     if base is None:
         base = create_warehouse(spark, root)
-    if not base.resumable:
-        raise ValueError("the newest snapshot trimmed its last page and cannot be resumed")
+    check_continuable(base)
     if base.warehouse.fact_works.count() >= target:
         return base
     sl = slice_feed(records, pages, target=None, after_mark=base.mark)

@@ -77,10 +77,11 @@ FEED_PAGES = T.StructType(
 )
 
 # One landed page document: {"meta": {"next_cursor": ...}, "results": [...]}.
+# Results stay JSON text here, so that each record is decoded by itself.
 PAGE_DOCUMENT = T.StructType(
     [
         T.StructField("meta", T.StructType([T.StructField("next_cursor", T.StringType())])),
-        T.StructField("results", T.ArrayType(WORK_FIELDS)),
+        T.StructField("results", T.ArrayType(T.StringType())),
     ]
 )
 

@@ -9,6 +9,7 @@ processed by one Spark job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,22 +31,24 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_PAGES).parquet(path)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(batch_id, pos)``.
+def distinct_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``(batch_id, pos)``, with the given columns or else all.
 
-    Rows that share a page and position are identical copies, so any one of
-    them will do, and columns that nobody reads stay out of the scan. The rows
-    are hash-partitioned by page first: the de-duplication then runs inside
-    each partition, and every later per-page step reuses this partitioning
-    instead of shuffling again. A page holds a bounded number of records, so
-    no partition is skewed by it.
+    Rows that share a page and position are identical copies, so distinct rows
+    will do, which needs no sort. Name the columns to keep all others out of
+    the scan. The rows are hash-partitioned by page first: the de-duplication
+    then runs inside each partition, and every later per-page step reuses this
+    partitioning instead of shuffling again. A page holds a bounded number of
+    records, so no partition is skewed by it.
     """
-    return records.repartition("batch_id").dropDuplicates(["batch_id", "pos"])
+    if columns is not None:
+        records = records.select("batch_id", "pos", *columns)
+    return records.repartition("batch_id").distinct()
 
 
-def select_fields(records: DataFrame) -> DataFrame:
-    """Page number, position and the ten source fields the load reads."""
-    return distinct_records(records.select("batch_id", "pos", *schemas.SOURCE_COLUMNS))
+def select_fields(records: DataFrame, columns: Sequence[str] = schemas.SOURCE_COLUMNS) -> DataFrame:
+    """Page number, position and the source fields that a job reads; the load reads ten."""
+    return distinct_records(records, columns)
 
 
 def scan_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
@@ -120,7 +123,9 @@ def cut_pages(pages: DataFrame, bounds: FeedBounds) -> DataFrame:
     )
 
 
-def cut_records(records: DataFrame, pages: DataFrame, bounds: FeedBounds) -> DataFrame:
+def cut_records(
+    records: DataFrame, pages: DataFrame, bounds: FeedBounds, columns: Sequence[str] = schemas.SOURCE_COLUMNS
+) -> DataFrame:
     """Distinct records of the kept pages.
 
     A record whose page is not listed among the landed pages is not part of
@@ -128,7 +133,7 @@ def cut_records(records: DataFrame, pages: DataFrame, bounds: FeedBounds) -> Dat
     """
     kept = pages.filter(bounds.keeps(F.col("batch_id"))).select("batch_id")
     in_range = records.filter(bounds.keeps(F.col("batch_id")))
-    return select_fields(in_range).join(kept, "batch_id", "left_semi")
+    return select_fields(in_range, columns).join(kept, "batch_id", "left_semi")
 
 
 def target_edge(sizes: DataFrame, target: int) -> tuple[int, int, int] | None:

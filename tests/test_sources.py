@@ -20,6 +20,7 @@ from pubmart.operators.cascade import (
 from pubmart.plans.load import plan_load
 from pubmart.sources import feed, jdbc, pages_json
 from pubmart.sources.warehouse import table_counts
+from pubmart.streaming import ingest
 
 
 def test_landed_pages_round_trip(spark):
@@ -39,7 +40,8 @@ def test_landed_pages_round_trip(spark):
     docs.write.mode("overwrite").partitionBy("batch_id").json(folder)
     landed = pages_json.read_landed_pages(spark, folder)
     back = pages_json.page_records(landed)
-    assert multiset(back.collect(), back.columns) == multiset(records.collect(), back.columns)
+    assert multiset(back.collect(), records.columns) == multiset(records.collect(), records.columns)
+    assert back.where("mistyped").count() == 0
     meta = pages_json.page_metadata(landed)
     assert multiset(meta.collect(), ["batch_id", "next_cursor", "result_count"]) == multiset(
         page_rows, ["batch_id", "next_cursor", "result_count"]
@@ -65,6 +67,23 @@ def test_page_files_over_several_lines_and_damaged_ones(spark):
         pages_json.page_metadata(landed).collect()
 
 
+def test_one_bad_record_spares_its_page(spark, tmp_path):
+    bad = [{"id": "W2", "title": "b", "authorships": "none"}, "no record", {"id": "W3", "title": "c", "cited_by_count": "many"}]
+    page = {"meta": {}, "results": [{"id": "W1", "title": "a", "cited_by_count": 4}, *bad, None, {"id": "W4", "title": "d"}]}
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    (folder / "page-000000000.json").write_text(json.dumps(page, indent=1))
+    (folder / "page-000000001.json").write_text(json.dumps(page)[:90])
+    root = str(tmp_path / "warehouse")
+    ingest.start_ingest(spark, str(folder), root, str(tmp_path / "checkpoint")).awaitTermination()
+    snap = ingest.read_latest(spark, root)
+    assert sorted((r.work_id, r.cited_by_count) for r in snap.warehouse.fact_works.collect()) == [("W1", 4), ("W4", 0)]
+    reasons = [(r.pos, r.reason) for r in snap.extra["rejected_records"].orderBy("pos").collect()]
+    assert reasons == [(1, "mistyped_field"), (2, "mistyped_field"), (3, "mistyped_field"), (4, "missing_id")]
+    assert [tuple(r) for r in ingest.page_outcomes(snap).collect()] == [(0, False, 2, 4, 3)]
+    assert [r.batch_id for r in snap.extra[ingest.DAMAGED_PAGES].collect()] == [1]
+
+
 def test_jdbc_round_trip(spark):
     records, pages = frames(spark, *golden())
     wh, _ = plan_load(spark, records, pages)
