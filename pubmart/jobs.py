@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubmart import schemas
-from pubmart.operators import bridges, extract, history, merge, normalize
+from pubmart.operators import bridges, extract, history, merge, normalize, repair
 from pubmart.operators.cascade import cascade_delete as _cascade_delete
-from pubmart.plans import analytics, quality
+from pubmart.plans import analytics, changes, quality
 from pubmart.plans import load as loading
 from pubmart.session import Workspace, new_run_dir
 from pubmart.sources import feed
@@ -249,6 +249,25 @@ def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(read_latest(spark, root).warehouse)
 
 
+def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the merge of the whole cut feed inserts into the stored warehouse or changes in it."""
+    records, pages = read_feed(spark, data_dir)
+    root = new_run_dir(spark, "changes")
+    base = write_snapshot(spark, root, read_snapshot(spark, data_dir), mark=None)
+    merged = loading.apply_pages(spark, root, loading.slice_feed(records, pages, target=None).records, base=base)
+    return changes.snapshot_changes(base, merged)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored warehouse into a new store; rows before and after, and rows changed, per table."""
+    wh = read_snapshot(spark, data_dir)
+    repaired, changed = repair.repair_warehouse(wh, Workspace(spark).put)
+    snap = write_snapshot(spark, new_run_dir(spark, "repaired"), repaired, mark=None, distinct=set(schemas.TABLE_NAMES))
+    before = table_counts(wh).withColumnRenamed("row_count", "rows_before")
+    after = table_counts(snap.warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name").join(changed, "table_name", "left").fillna({"rows_changed": 0})
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete retraction works with their bridge rows; report sizes before and after."""
     wh = read_snapshot(spark, data_dir)

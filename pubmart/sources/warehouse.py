@@ -156,6 +156,14 @@ class Snapshot:
         return _read_folders(self.warehouse.fact_works.sparkSession, self.root, folders, schemas.WAREHOUSE[name])
 
 
+    def rows_beside(self, name: str, other: Snapshot) -> DataFrame:
+        """The rows of a table that lie in folders which ``other``, of the same store, does not have."""
+        if not self.paths or self.root != other.root:
+            return getattr(self.warehouse, name)
+        folders = [p for p in self.paths[name] if p not in set(other.paths.get(name, []))]
+        return _read_folders(self.warehouse.fact_works.sparkSession, self.root, folders, schemas.WAREHOUSE[name])
+
+
 # Tables stored in hash buckets of their key: a commit rewrites only the
 # buckets whose keys its pages touch.
 BUCKET_KEYS = {"fact_works": "work_id", "dim_authors": "author_id"}
