@@ -10,6 +10,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pubmart import schemas
 from pubmart.operators import bridges, extract, history, merge, normalize, repair
 from pubmart.operators.cascade import cascade_delete as _cascade_delete
-from pubmart.plans import analytics, changes, quality
+from pubmart.plans import analytics, changes, networks, profiles, quality
 from pubmart.plans import load as loading
 from pubmart.session import Workspace, new_run_dir
 from pubmart.sources import feed
@@ -519,6 +520,45 @@ def works_per_author_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.works_per_author_version(wh.dim_authors, wh.bridge_work_authors)
 
 
+def work_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per stored work."""
+    return profiles.work_documents(read_snapshot(spark, data_dir))
+
+
+def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works, citations and h-index of every stored author."""
+    wh = read_snapshot(spark, data_dir)
+    return profiles.author_profiles(wh.dim_authors, wh.bridge_work_authors, wh.fact_works)
+
+
+def author_history_by_date(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+    """Every stored author's affiliation on a date."""
+    return profiles.author_history_by_date(read_snapshot(spark, data_dir).dim_authors, date)
+
+
+def institution_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works and relative citation impact of every stored institution."""
+    return profiles.institution_impact(read_snapshot(spark, data_dir))
+
+
+def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every stored work."""
+    wh = read_snapshot(spark, data_dir)
+    return networks.citation_rank(wh.fact_works, wh.bridge_work_citations, Workspace(spark).put)
+
+
+def collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stored authors who share works."""
+    wh = read_snapshot(spark, data_dir)
+    return networks.collaboration_network(wh.dim_authors, wh.bridge_work_authors, wh.fact_works)
+
+
+def related_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten works most often cited together with each stored work."""
+    wh = read_snapshot(spark, data_dir)
+    return networks.related_works(wh.fact_works, wh.bridge_work_citations)
+
+
 # ------------------------------------------------------------------ checks on the snapshot
 
 
