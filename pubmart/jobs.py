@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubmart import schemas
-from pubmart.operators import bridges, extract, history, merge, normalize, repair
+from pubmart.operators import bridges, extract, history, identities, merge, normalize, repair
 from pubmart.operators.cascade import cascade_delete as _cascade_delete
+from pubmart.operators.cascade import delete_dimension_rows as _delete_dimension_rows
 from pubmart.plans import analytics, changes, networks, profiles, quality
 from pubmart.plans import load as loading
 from pubmart.session import Workspace, new_run_dir
@@ -31,6 +32,7 @@ from pubmart.sources.warehouse import (
     table_counts,
     write_snapshot,
 )
+from pubmart.sources.warehouse import create_warehouse as _create_warehouse
 
 
 # ------------------------------------------------------------------ inputs
@@ -281,6 +283,56 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "table_name")
 
 
+def delete_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete author versions in the US, the most specific concepts, and institutions in the US and Great Britain."""
+    wh = read_snapshot(spark, data_dir)
+    in_us = wh.dim_institutions.where("country_code = 'US'").select("institution_id")
+    versions = wh.dim_authors.join(in_us, "institution_id", "left_semi").select("author_key")
+    concepts = wh.dim_concepts.where("level = 5").select("concept_id")
+    institutions = wh.dim_institutions.where("country_code IN ('US', 'GB')").select("institution_id")
+    reduced, report = _delete_dimension_rows(wh, versions, concepts, institutions)
+    write_snapshot(spark, new_run_dir(spark, "reduced"), reduced, mark=None)
+    return report
+
+
+def citation_rules_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations per page of the cut feed under the two citation rules."""
+    records, pages = read_feed(spark, data_dir)
+    kept = feed.cut_pages(pages, feed.feed_bounds(pages, records))
+    staging = staged_cut_feed(spark, data_dir)
+    refs = staging.references.filter(F.col("is_last_copy"))
+    return bridges.citation_rules_diff(kept, refs, read_snapshot(spark, data_dir).fact_works, staging.deliveries)
+
+
+def complete_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations that the merge of the cut feed drops because the cited work comes later; the completed bridge is stored."""
+    wh = read_snapshot(spark, data_dir)
+    work = Workspace(spark)
+    staging = loading.Staging(work.put("classified_records", loading.classify(cut_feed_records(spark, data_dir))))
+    refs = staging.references.filter(F.col("is_last_copy"))
+    feed_and_store = (wh.fact_works, staging.deliveries)
+    merged = work.put("merged", bridges.link_citations_loaded(wh.bridge_work_citations, refs, *feed_and_store))
+    missed = work.put("missed", bridges.missed_edges(refs, *feed_and_store, merged))
+    work.put("completed", merged.unionByName(missed))
+    return missed
+
+
+def merge_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One person for all stored ids of an author."""
+    return identities.merge_author_ids(Workspace(spark), read_snapshot(spark, data_dir).dim_authors)
+
+
+def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the empty tables in a new store and in one that holds the stored warehouse; rows of both."""
+    root = new_run_dir(spark, "stores")
+    write_snapshot(spark, f"{root}/existing", read_snapshot(spark, data_dir), mark=None)
+    counts = [
+        table_counts(_create_warehouse(spark, f"{root}/{store}").warehouse).select(F.lit(store).alias("store"), "*")
+        for store in ("new", "existing")
+    ]
+    return counts[0].unionByName(counts[1])
+
+
 # ------------------------------------------------------------------ loads from empty
 
 

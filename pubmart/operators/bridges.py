@@ -85,6 +85,31 @@ def link_citations_loaded(
     return union_pairs(existing, loaded_edges(last_copy_refs, existing_works, accepted), CITATION_KEYS)[0]
 
 
+def missed_edges(last_copy_refs: DataFrame, existing_works: DataFrame, accepted: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Citations whose cited work arrived at any time, but which ``bridge`` lacks.
+
+    These are the ones that :func:`loaded_edges` drops because the cited work
+    came in a later page. A bridge with them no longer depends on the order of
+    the pages.
+    """
+    known = first_loaded_page(existing_works, accepted).select(F.col("work_id").alias("cited_work_id"))
+    edges = _edges(last_copy_refs.join(known.hint("rebalance"), "cited_work_id", "left_semi"))
+    return edges.distinct().join(bridge, CITATION_KEYS, "left_anti").select(*CITATION_KEYS)
+
+
+def citation_rules_diff(pages: DataFrame, last_copy_refs: DataFrame, existing_works: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per page the citations that the loaded rule keeps, the same-page rule keeps, and only the first keeps."""
+    refs = last_copy_refs.select("batch_id", "work_id", "cited_work_id").distinct()
+    loaded = first_loaded_page(existing_works, accepted).withColumnRenamed("work_id", "cited_work_id")
+    loaded = refs.join(loaded.hint("rebalance"), "cited_work_id").where("loaded_from <= batch_id")
+    here = accepted.select(F.col("work_id").alias("cited_work_id"), "batch_id").distinct()
+    same_page = refs.join(here, ["cited_work_id", "batch_id"], "left_semi")
+    count = lambda edges, name: edges.groupBy("batch_id").agg(F.count("*").alias(name))
+    out = pages.select("batch_id").join(count(loaded, "loaded_edges"), "batch_id", "left")
+    out = out.join(count(same_page, "same_page_edges"), "batch_id", "left").fillna(0)
+    return out.withColumn("dropped_edges", F.col("loaded_edges") - F.col("same_page_edges"))
+
+
 CITATION_KEYS = ["citing_work_id", "cited_work_id"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubmart.sources.warehouse import Warehouse
@@ -57,6 +57,38 @@ def delete_concepts(wh: Warehouse, concept_ids: DataFrame) -> Warehouse:
     )
 
 
+def delete_dimension_rows(
+    wh: Warehouse, author_keys: DataFrame, concept_ids: DataFrame, institution_ids: DataFrame
+) -> tuple[Warehouse, DataFrame]:
+    """Delete author versions, concepts and institutions, but no institution that is still in use.
+
+    Author versions and concepts go first, with all their links. An
+    institution stays if an author version that remains has its id. The report
+    has a row for each requested entity: ``kind``, ``entity_id``, ``deleted``
+    and ``links``, the bridge rows that went with it or, for an institution,
+    the author versions that hold it.
+    """
+    kinds = (
+        ("author", author_keys.select("author_key"), wh.bridge_work_authors),
+        ("concept", concept_ids.select("concept_id"), wh.bridge_work_concepts),
+    )
+    report = [_requested(kind, keys, linked, F.lit(True)) for kind, keys, linked in kinds]
+    reduced = delete_concepts(delete_author_versions(wh, author_keys), concept_ids)
+    wanted = institution_ids.select("institution_id")
+    report.append(_requested("institution", wanted, reduced.dim_authors, F.col("links") == 0))
+    free = _without(wanted, "institution_id", reduced.dim_authors.select("institution_id").dropna())
+    reduced = replace(reduced, dim_institutions=_without(wh.dim_institutions, "institution_id", free))
+    return reduced, report[0].unionByName(report[1]).unionByName(report[2])
+
+
+def _requested(kind: str, keys: DataFrame, linked: DataFrame, deleted: Column) -> DataFrame:
+    """Report rows for the distinct keys, with the number of rows in ``linked`` that hold each."""
+    (key,) = keys.columns
+    counts = linked.groupBy(key).agg(F.count("*").alias("links"))
+    rows = keys.dropna().distinct().join(counts, key, "left").fillna(0, ["links"])
+    return rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("entity_id"), deleted.alias("deleted"), "links")
+
+
 def blocked_institution_deletes(wh: Warehouse, institution_ids: DataFrame) -> DataFrame:
     """Institutions among ``institution_ids`` that an author version still references."""
     used = wh.dim_authors.select("institution_id").filter(F.col("institution_id").isNotNull())

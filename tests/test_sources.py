@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from pubmart.operators.cascade import (
     cascade_delete,
     delete_author_versions,
     delete_concepts,
+    delete_dimension_rows,
 )
 from pubmart.plans.load import plan_load
 from pubmart.sources import feed, jdbc, pages_json
@@ -91,9 +93,21 @@ def test_jdbc_round_trip(spark):
     url = f"jdbc:derby:memory:{name};create=true"
     jdbc.create_tables(spark, url)
     jdbc.export_warehouse(wh, url)
-    back = jdbc.import_warehouse(spark, url)
+    back = jdbc.import_warehouse(spark, url, partitions=3)
     for table, df in wh.tables().items():
         assert jdbc.same_rows(df, back.tables()[table]), table
+        assert df.count() < 3 or back.tables()[table].rdd.getNumPartitions() > 1, table
+    jdbc.drop_memory_database(spark, name)
+
+
+def test_jdbc_fails_on_values_that_do_not_fit(spark):
+    wh, _ = plan_load(spark, *frames(spark, *golden()))
+    name = f"pubmart_test_{uuid.uuid4().hex}"
+    url = f"jdbc:derby:memory:{name};create=true"
+    jdbc.create_tables(spark, url)
+    wh.dim_institutions = wh.dim_institutions.withColumn("country_code", F.lit("USA"))
+    with pytest.raises(ValueError, match="dim_institutions.country_code"):
+        jdbc.export_warehouse(wh, url)
     jdbc.drop_memory_database(spark, name)
 
 
@@ -129,6 +143,28 @@ def test_cascade_delete(spark):
     assert [r.institution_id for r in blocked.collect()] == ["I1"]
 
 
+def test_dimension_deletes_spare_institutions_in_use(spark):
+    wh, _ = plan_load(spark, *frames(spark, *golden()))
+    wh.dim_institutions = wh.dim_institutions.unionByName(
+        spark.createDataFrame([("I7", None, None, None, None)], schemas.DIM_INSTITUTIONS)
+    )
+    versions = {r.author_key: r.institution_id for r in wh.dim_authors.collect()}
+    doomed = [key for key, institution in versions.items() if institution == "I2"]
+    keys = spark.createDataFrame([(k,) for k in doomed + doomed], "author_key long")
+    concepts = spark.createDataFrame([("C1",), ("C404",)], "concept_id string")
+    institutions = spark.createDataFrame([("I1",), ("I2",), ("I7",), (None,)], "institution_id string")
+    after, report = delete_dimension_rows(wh, keys, concepts, institutions)
+    links = Counter(r.author_key for r in wh.bridge_work_authors.collect())
+    topics = wh.bridge_work_concepts.where("concept_id = 'C1'").count()
+    in_use = sum(i == "I1" for i in versions.values())
+    want = [("author", str(k), True, links[k]) for k in doomed] + [("concept", "C1", True, topics), ("concept", "C404", True, 0)]
+    want += [("institution", "I1", False, in_use), ("institution", "I2", True, 0), ("institution", "I7", True, 0)]
+    assert sorted(tuple(r) for r in report.collect()) == sorted(want) and doomed and in_use and topics
+    assert [r.institution_id for r in after.dim_institutions.collect()] == ["I1"]
+    assert after.fact_works.count() == wh.fact_works.count()
+    assert {r.author_key for r in after.bridge_work_authors.collect()} == links.keys() - set(doomed)
+
+
 def test_deleting_author_versions_and_concepts_takes_their_links(spark):
     wh, _ = plan_load(spark, *frames(spark, *golden()))
     key = wh.bridge_work_authors.agg(F.min("author_key")).first()[0]
