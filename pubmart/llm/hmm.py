@@ -4,7 +4,7 @@ Frequent words are symbols of their own; all others share one symbol, and a
 text's end is a symbol too. Training repeats one pass over all training texts
 (Baum-Welch): every task counts, for its share of the texts, how often the
 current model expects each state to emit each symbol and to follow each other
-state, and Spark sums these counts. Scoring runs the scaled forward recursion
+state, and Spark sums these counts. Texts are never cut for that. Scoring runs the scaled forward recursion
 over each whole text, which gives its exact likelihood under the model. A
 rare word's share of the common symbol follows its count in training.
 
@@ -37,8 +37,8 @@ FREQUENT = 1 << 18
 SYMBOLS = 1 << 14
 STATES = 8
 PASSES = 5
-#: Training cuts texts into pieces of this many tokens, each a sequence of its own.
-PIECE = 256
+#: Tokens of the texts that training works on at once; a longer text is worked on alone.
+TOKENS = 1 << 19
 #: Added to every count, for words never seen.
 PRIOR = 0.5
 #: Stands for the end of a text; no word contains white space.
@@ -92,30 +92,45 @@ class Model:
         emits, moves, start = emits + 100 * shares[:, None], moves + 1 / len(moves), start + 1
         return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
-    def expected(self, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions over pieces of similar length."""
-        steps, size, states = max(map(len, pieces)), len(pieces), len(self.start)
-        nothing = len(self.emits)
-        seen = np.full((steps, size), nothing)
-        for i, piece in enumerate(pieces):
-            seen[: len(piece), i] = piece
-        chance = np.vstack([self.emits, np.ones(states)])[seen]
-        forward, scale = np.empty_like(chance), np.empty((steps, size, 1))
-        for t in range(steps):
-            now = chance[t] * (forward[t - 1] @ self.moves if t else self.start)
-            scale[t] = now.sum(1, keepdims=True)
-            forward[t] = now / scale[t]
-        chance /= scale
-        backward = np.ones((size, states))
-        moves = np.zeros((states, states))
-        for t in range(steps - 1, 0, -1):
-            ahead = chance[t] * backward
-            moves += forward[t - 1].T @ (ahead * (seen[t] != nothing)[:, None])
-            forward[t] *= backward
-            backward = ahead @ self.moves.T
-        forward[0] *= backward
-        emits = [np.bincount(seen.ravel(), forward[:, :, s].ravel(), nothing + 1)[:nothing] for s in range(states)]
-        return forward[0].sum(0), moves * self.moves, np.stack(emits, 1)
+    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions over whole texts.
+
+        All texts advance together. Their tokens stand in order of time, the
+        longest text first, so at every step those that go on are in front.
+        """
+        lengths = np.sort([len(text) for text in texts])[::-1]
+        longest, states = int(lengths[0]), len(self.start)
+        going = np.searchsorted(-lengths, -np.arange(longest), side="left").tolist()
+        starts = np.cumsum([0, *going])
+        seen = np.empty(starts[-1], np.int64)
+        for place, text in enumerate(sorted(texts, key=len, reverse=True)):
+            seen[starts[: len(text)] + place] = text
+        edges = starts.tolist()
+        forward = self.emits[seen]
+        scale = np.empty((len(seen), 1))
+        before = None
+        for t, live in enumerate(going):
+            now = forward[edges[t] : edges[t + 1]]
+            now *= before[:live] @ self.moves if t else self.start
+            total = scale[edges[t] : edges[t + 1]]
+            np.add.reduce(now, axis=1, keepdims=True, out=total)
+            now /= total
+            before = now
+        moves, back = np.zeros((states, states)), self.moves.T
+        chance = self.emits[seen] / scale
+        ahead = np.empty((0, states))
+        for t in range(longest - 1, -1, -1):
+            now, following = forward[edges[t] : edges[t + 1]], len(ahead)
+            if following:
+                moves += now[:following].T @ ahead
+                later = ahead @ back
+                now[:following] *= later
+                ahead = chance[edges[t] : edges[t + 1]]
+                ahead[:following] *= later
+            else:
+                ahead = chance[edges[t] : edges[t + 1]]
+        emits = [np.bincount(seen, forward[:, s], len(self.emits)) for s in range(states)]
+        return forward[: going[0]].sum(0), moves * self.moves, np.stack(emits, 1)
 
     def log_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """The natural logarithm of each whole text's probability."""
@@ -174,30 +189,32 @@ def _coded(documents: DataFrame, words: list[bytes], counts: np.ndarray, symbols
     return documents.select("id", "held_out", "text").mapInArrow(run, schema)
 
 
-def _pass(coded: DataFrame, model: Model, group: int = 1024) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pass(coded: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected counts of one pass over all training texts, summed by Spark."""
     symbols, states = model.emits.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((1 + states + symbols, states))
 
-        def count(pieces: list[np.ndarray]) -> None:
-            pieces.sort(key=len)
-            for i in range(0, len(pieces), group):
-                start, moves, emits = model.expected(pieces[i : i + group])
+        def count(texts: list[np.ndarray]) -> None:
+            texts.sort(key=len)
+            groups = np.cumsum([len(text) for text in texts]) // TOKENS
+            for group in np.unique(groups):
+                first, last = np.searchsorted(groups, [group, group + 1])
+                start, moves, emits = model.expected(texts[first:last])
                 sums[0] += start
                 sums[1 : 1 + states] += moves
                 sums[1 + states :] += emits
 
-        pieces: list[np.ndarray] = []
+        texts, size = [], 0
         for batch in batches:
             for text in batch.column("symbols"):
-                ids = np.frombuffer(text.as_py(), "<u2")
-                pieces += [ids[at : at + PIECE] for at in range(0, len(ids), PIECE)]
-                if len(pieces) >= 16 * group:
-                    count(pieces)
-                    pieces = []
-        count(pieces)
+                texts.append(np.frombuffer(text.as_py(), "<u2"))
+                size += len(texts[-1])
+                if size >= 16 * TOKENS:
+                    count(texts)
+                    texts, size = [], 0
+        count(texts)
         rows = np.flatnonzero(sums.any(1))
         columns = [pa.array(rows), *(pa.array(sums[rows, s]) for s in range(states))]
         yield pa.RecordBatch.from_arrays(columns, ["row", *(f"s{s}" for s in range(states))])

@@ -48,6 +48,30 @@ def test_training_counts_sum_over_all_paths():
         assert np.allclose(got, want)
 
 
+def test_training_counts_of_long_texts():
+    """Unscaled forward and backward probabilities of one text at a time, in numbers of wide range."""
+    draw = np.random.default_rng(7)
+    model = hmm.Model.initial(np.array([0.4, 0.3, 0.2, 0.1]), 3, seed=2)
+    texts = [draw.integers(0, 4, n) for n in (700, 1, 300, 2, 300, 900)]
+    got = model.expected(texts)
+    model = hmm.Model(*(part.astype(np.longdouble) for part in (model.start, model.moves, model.emits)))
+    start, moves, emits = (np.zeros(shape, np.longdouble) for shape in (3, (3, 3), (4, 3)))
+    for text in texts:
+        ahead, after = [model.start * model.emits[text[0]]], [np.ones(3, np.longdouble)]
+        for symbol in text[1:]:
+            ahead.append(ahead[-1] @ model.moves * model.emits[symbol])
+        for symbol in text[:0:-1]:
+            after.append(model.moves @ (model.emits[symbol] * after[-1]))
+        after.reverse()
+        whole = ahead[-1].sum()
+        start += ahead[0] * after[0] / whole
+        for t, symbol in enumerate(text):
+            emits[symbol] += ahead[t] * after[t] / whole
+            if t:
+                moves += np.outer(ahead[t - 1], model.emits[symbol] * after[t]) * model.moves / whole
+    assert all(np.allclose(a, b.astype(float)) for a, b in zip(got, (start, moves, emits)))
+
+
 def test_job(spark, folder, monkeypatch):
     monkeypatch.setattr(hmm, "FREQUENT", 40)
     monkeypatch.setattr(hmm, "SYMBOLS", 25)
