@@ -26,23 +26,25 @@ from pubmart.llm import bpe, mixing, quality, secrets, simhash
 from pubmart.llm.common import WORD, mark_rows, tag_rows
 from pubmart.session import Workspace, new_run_dir, noted_run_dirs, remove_run_dirs
 
-#: Folders of intermediate tables that the stage before has left.
-_left: list[str] = []
+#: Folders of intermediate tables that the stage before has left, per data folder.
+_left: dict[str, list[str]] = {}
 
 
 def _stage(function: Callable[[SparkSession, DataFrame, str], DataFrame]):
-    """A stage that first removes the intermediate tables of the stage before.
+    """A stage that first removes the intermediate tables that the stage before left.
 
-    These are no longer read, as every stage's result is written before the
-    next one starts.
+    Every stage's result is meant to be written before the next one starts.
+    Where ``docs`` is such a result that was not written, its tables stay.
     """
 
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        remove_run_dirs(spark, _left)
+        left, files = _left.pop(folder, []), docs.inputFiles()
+        needed = [made for made in left if any(made.rsplit("/", 1)[-1] in file for file in files)]
+        remove_run_dirs(spark, [made for made in left if made not in needed])
         with noted_run_dirs() as made:
             kept = function(spark, docs, folder)
-        _left[:] = made
+        _left[folder] = needed + made
         return kept
 
     return run_stage

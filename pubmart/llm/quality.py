@@ -6,11 +6,14 @@ other limits are learned: every language and source gets a quantile sketch of
 each measure, and a document is rejected when it lies far outside the usual
 range of its own group. Sketches merge, so partitions are summarised before
 the shuffle, and the fewer documents a group has, the more its limits lean on
-those of its language and of the corpus.
+those of its language and of the corpus. Repeated passages have the fixed limit
+only: below it, good documents repeat themselves as often as bad ones.
 
 Defined results: a null text counts as an empty one (no words, so it fails);
 null languages and sources form groups of their own; repeated rows are judged
-alike, each on its own; an empty table gives an empty result.
+alike, each on its own; an empty table gives an empty result. Texts of any
+length are measured whole. Further columns are carried along, whatever their
+names; only the measures and verdicts replace columns of their own names.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ from pubmart.session import Workspace
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+#: The columns that judging adds.
+RESULTS = (
+    "n_symbols", "n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,6 @@ def _measures() -> list[Measure]:
         Measure("word_length", F.col("word_chars") / words, 1.0, both=True),
         Measure("symbol_share", F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), 0.02),
         Measure("dup_line_share", F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.1),
-        Measure("repeat_share", F.col("n_repeat_words") / words, 0.08),
     ]
 
 
@@ -171,14 +177,16 @@ def judge(measured: DataFrame, ranges: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Judge every document.
 
-    ``documents`` has ``text``, ``lang``, ``source`` and any column to carry
-    along under a name of its own; the result has all of them but the text,
-    the measures, ``base_failed`` and ``kept``. Measures are written once to
-    the shared folder, since both the sketches and the verdicts read them.
+    ``documents`` has ``text``, ``lang``, ``source`` and any columns to carry
+    along; the result has all of them but the text, the measures,
+    ``base_failed`` and ``kept``. Measures are written once to the shared
+    folder, since both the sketches and the verdicts read them.
     """
-    measured = Workspace(spark).put("measures", measure(documents).drop("text"))
+    carried = [name for name in documents.columns if name not in {"text", "lang", "source", *RESULTS}]
+    rows = documents.select("text", "lang", "source", (F.struct(*carried) if carried else F.lit(0)).alias("row"))
+    measured = Workspace(spark).put("measures", measure(rows).drop("text"))
     ranges = Workspace(spark).put("limits", limits(measured))
-    return judge(measured, ranges)
+    return judge(measured, ranges).select("lang", "source", *[F.col("row").getField(c).alias(c) for c in carried], *RESULTS)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ stored as the gap before each match and the match's length; positions are
 running sums of these.
 
 Defined results: a null text counts as an empty one; repeated rows get the
-same findings; an empty table gives an empty result.
+same findings; an empty table gives an empty result. Texts of any length are
+scanned whole.
 """
 
 from __future__ import annotations
@@ -140,9 +141,10 @@ def scan_secrets(
 
     ``versions`` has ``path`` and ``text`` and may have further columns; the
     result adds ``blob`` and ``spans``, an array of (start, listed, end, kind,
-    reach) that is empty where nothing was found.
+    reach) that is empty where nothing was found. They replace columns of
+    these names.
     """
-    own = addressed(versions)
+    own = addressed(versions.drop("blob", "spans"))
     update_ledger(spark, own.select("path", "text", "blob"), ledger, rules)
     found = Workspace(spark).put("found", findings(spark, ledger, rules))
     none = F.array().cast(found.schema["spans"].dataType)

@@ -15,7 +15,8 @@ however many near copies a corpus holds, and no link is lost.
 Defined results: a null or blank text has fingerprint zero and links like any
 other; equal fingerprints belong together; a component takes the smallest
 non-null id of its rows (null when all are null); repeated rows are all
-returned; an empty table gives an empty result.
+returned; an empty table gives an empty result. Texts of any length are read
+whole.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubmart.llm.common import read_table
-from pubmart.llm.components import components
+from pubmart.operators.components import components
 from pubmart.session import Workspace
 
 SEED = 42
@@ -91,7 +92,8 @@ def close_prints(work: Workspace, prints: DataFrame) -> DataFrame:
     ``prints`` has one column ``print`` without repeats. Pairs are not
     complete in crowded groups, but their connections are.
     """
-    keys = prints.select("print", F.explode(_variants(F.col("print"))).alias("key"))
+    # The stored fingerprints are small, so they are dealt out before each makes its 64 keys.
+    keys = prints.repartition("print").select("print", F.explode(_variants(F.col("print"))).alias("key"))
     counted = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b"))
     shared = work.put("shared", counted.where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE

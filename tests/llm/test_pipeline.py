@@ -44,6 +44,14 @@ def test_decisions_take_effect(spark, documents):
     assert all(r.n_tokens * 4 == len(r.ids) > 0 for r in out["tokens"].collect())
 
 
+def test_stages_without_writing_in_between(spark, documents):
+    draw = random.Random(4)
+    rows = [(i, prose(draw, 80)) for i in range(30)]
+    docs = corpus_pipeline.keep_quality(spark, documents([*rows, (99, "too short")]), "unwritten")
+    kept = corpus_pipeline.hide_secrets(spark, corpus_pipeline.keep_one_of_each(spark, docs, "unwritten"), "unwritten")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == rows
+
+
 def test_empty_table(spark, documents):
     assert {name: table.count() for name, table in stages(spark, documents([])).items()} == {
         name: 0 for name, _ in corpus_pipeline.STAGES

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from pubmart.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,5 +63,15 @@ def test_small_groups_have_a_say_in_their_limits(spark, folder):
     assert not kept[2000]
 
 
+def test_any_column_names_and_long_texts(spark, documents):
+    names = ["_lang", "_words", "_lines", "word_length_max", "row", "kept", "col1"]
+    draw = random.Random(3)
+    long = " ".join("".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(60000))
+    table = documents([(1, "a b"), (2, long)]).withColumns({name: F.lit(name) for name in names})
+    got = {r.doc_id: r.asDict() for r in quality.quality_rules(spark, table).collect()}
+    assert got[2]["n_words"] == 60000 and got[2]["kept"] and got[1]["kept"] is False
+    assert all(row[name] == name for row in got.values() for name in names if name != "kept")
+
+
 def test_empty_table(spark, folder):
     assert quality.document_quality(spark, folder([])).count() == 0
