@@ -195,37 +195,3 @@ SELECT CAST(500000 AS BIGINT) AS target, COUNT(*) AS observed,
        CASE WHEN COUNT(*) >= 500000 THEN 'pass' ELSE 'warn' END AS status
 FROM wh_works
 """
-
-CHECK_SINGLE_CURRENT_SQL = """
-SELECT author_id, COUNT(*) AS current_count FROM wh_authors WHERE is_current
-GROUP BY author_id HAVING COUNT(*) > 1
-"""
-
-CHECK_INSTITUTION_FK_SQL = """
-SELECT COUNT(*) AS violations FROM wh_authors da
-WHERE da.institution_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM wh_institutions di WHERE di.institution_id = da.institution_id)
-"""
-
-VERIFY_WAREHOUSE_SQL = (
-    "WITH ne AS ("
-    + CHECK_NON_EMPTY_SQL
-    + """),
-single AS (SELECT COUNT(*) AS n FROM ("""
-    + CHECK_SINGLE_CURRENT_SQL
-    + """)),
-fk AS ("""
-    + CHECK_INSTITUTION_FK_SQL
-    + """),
-checks AS (
-  SELECT 'non_empty_' || table_name AS check_name, row_count AS observed, status FROM ne
-  UNION ALL SELECT 'target', COUNT(*), CASE WHEN COUNT(*) >= 500000 THEN 'pass' ELSE 'warn' END FROM wh_works
-  UNION ALL SELECT 'single_current', n, CASE WHEN n = 0 THEN 'pass' ELSE 'fail' END FROM single
-  UNION ALL SELECT 'institution_fk', violations, CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END FROM fk
-)
-SELECT check_name, CAST(observed AS BIGINT) AS observed, status FROM checks
-UNION ALL
-SELECT 'overall', COUNT(*) FILTER (WHERE status = 'fail'),
-       CASE WHEN COUNT(*) FILTER (WHERE status = 'fail') = 0 THEN 'pass' ELSE 'fail' END FROM checks
-"""
-)

@@ -1,12 +1,14 @@
 """Integrity checks on warehouses built to pass or fail each rule."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pubmart import schemas
+from pubmart import jobs, schemas
 from pubmart.plans import quality
 from pubmart.sources.warehouse import Warehouse
+from tables import pylist
 
 D = dt.date(2020, 1, 1)
 
@@ -92,3 +94,16 @@ def test_non_empty_counts_repeats(spark):
     t["fact_works"] = t["fact_works"].unionByName(t["fact_works"].filter(F.col("work_id") == "W1"))
     got = {r.table_name: r.row_count for r in quality.check_non_empty(Warehouse.from_tables(t)).collect()}
     assert got["fact_works"] == 3
+
+
+def test_checks_of_stored_tables(spark, data_root):
+    folder = f"{data_root}/odd"
+    authors, known = pylist(f"{folder}/wh_authors.parquet"), pylist(f"{folder}/wh_institutions.parquet")
+    current = Counter(a["author_id"] for a in authors if a["is_current"])
+    several = {a: n for a, n in current.items() if n > 1}
+    assert {r.author_id: r.current_count for r in jobs.check_single_current(spark, folder).collect()} == several
+    missing = sum(a["institution_id"] not in {None, *(i["institution_id"] for i in known)} for a in authors)
+    assert jobs.check_institution_fk(spark, folder).first()[0] == missing
+    got = _status(jobs.verify_warehouse(spark, folder))
+    assert got["single_current"][0] == len(several) and got["institution_fk"][0] == missing
+    assert got["overall"][0] == (len(several) > 0) + (missing > 0) + sum(n == 0 for k, (n, _) in got.items() if "non_empty" in k)

@@ -41,9 +41,6 @@ CASES = {
     "load_report": (jobs.load_report, load.LOAD_REPORT_SQL),
     "check_non_empty": (jobs.check_non_empty, quality.CHECK_NON_EMPTY_SQL),
     "check_target": (jobs.check_target, quality.CHECK_TARGET_SQL),
-    "check_single_current": (jobs.check_single_current, quality.CHECK_SINGLE_CURRENT_SQL),
-    "check_institution_fk": (jobs.check_institution_fk, quality.CHECK_INSTITUTION_FK_SQL),
-    "verify_warehouse": (jobs.verify_warehouse, quality.VERIFY_WAREHOUSE_SQL),
 }
 
 
