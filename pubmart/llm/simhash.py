@@ -36,6 +36,8 @@ from pubmart.session import Workspace
 SEED = 42
 SHINGLE = 3
 MAX_DISTANCE = 2
+#: The most fingerprints that one task makes variants of.
+TASK = 250_000
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE_OFFSETS = 256 * np.arange(8)
@@ -86,21 +88,30 @@ def _neighbours(value: Column) -> Column:
     return F.array(value, *[value.bitwiseXOR(F.lit(flip).cast("long")) for flip in flips])
 
 
+def _dealt(prints: DataFrame) -> DataFrame:
+    """Stored fingerprints dealt out to enough tasks.
+
+    Each will make about 64 rows, which their stored size does not show. The
+    number of tasks is given, as Spark would merge small ones again.
+    """
+    count, cores = prints.count(), prints.sparkSession.sparkContext.defaultParallelism
+    return prints.repartition(max(count // TASK, min(2 * cores, count // 1000)) + 1, "print")
+
+
 def close_prints(work: Workspace, prints: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints within two bits.
 
     ``prints`` has one column ``print`` without repeats. Pairs are not
     complete in crowded groups, but their connections are.
     """
-    # The stored fingerprints are small, so they are dealt out before each makes its 64 keys.
-    keys = prints.repartition("print").select("print", F.explode(_variants(F.col("print"))).alias("key"))
+    keys = _dealt(prints).select("print", F.explode(_variants(F.col("print"))).alias("key"))
     counted = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b"))
     shared = work.put("shared", counted.where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
     pairs = shared.where("n = 2").where(near).select("a", "b")
 
     crowded = work.put("crowded", keys.join(shared.where("n > 2").select("key"), "key").select("print").distinct())
-    met = crowded.select("print", F.explode(_neighbours(F.col("print"))).alias("value"))
+    met = _dealt(crowded).select("print", F.explode(_neighbours(F.col("print"))).alias("value"))
     met = met.groupBy("value").agg(F.collect_list("print").alias("group")).where(F.size("group") > 1)
     stars = met.select(F.array_min("group").alias("a"), F.explode("group").alias("b")).where("a < b")
     return pairs.union(stars)
