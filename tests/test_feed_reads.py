@@ -4,6 +4,7 @@ from feeds import P, authorship, inst, pages_for, record
 
 from pubmart import jobs, schemas
 from pubmart.operators import normalize
+from pubmart.session import Workspace
 
 RECORDS = [
     record(0, 0, P + "W1", "one", authorships=[authorship("A1", inst("I1")), None], refs=[P + "W2", None]),
@@ -29,3 +30,9 @@ def test_ids_are_taken_in_one_read(spark, tmp_path):
     assert plan(ids).count("Relation") == 1
     found = sorted(f"{r.kind} {r.clean_id}" for r in ids.collect())
     assert found == ["author A1", "institution I1", "institution I2", "institution I3", "reference W1", "reference W2", "work W1", "work W2"]
+
+
+def test_only_needed_fields_are_staged(spark, tmp_path):
+    staging = jobs.staged_fields(Workspace(spark), stored_feed(spark, tmp_path), ["referenced_works"])
+    assert set(staging.classified.columns) == {"batch_id", "pos", "reject_reason", "work_id", "referenced_works", "is_last_copy"}
+    assert [(r.work_id, r.cited_work_id) for r in staging.references.collect()] == [("W2", "W1")]
