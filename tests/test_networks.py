@@ -81,6 +81,15 @@ def test_pairs_of_a_very_large_group(spark):
         assert pairs.distinct().count() == pairs.count() and pairs.where("a >= b").count() == 0
 
 
+def test_tasks_follow_the_number_of_pairs(spark):
+    members = spark.createDataFrame([("big", f"m{i:03}") for i in range(300)] + [("small", "x")], "g string, m string")
+    assert networks.tasks_for_pairs(members, "g") == 1
+    with mock.patch.object(networks, "PAIRS_PER_TASK", 5000):
+        tasks = networks.tasks_for_pairs(members, "g")
+    pairs = networks.pairs_within(members, "g", "m", tasks)
+    assert tasks == 9 and pairs.rdd.getNumPartitions() == 9 and pairs.distinct().count() == 300 * 299 // 2
+
+
 def test_related_works(spark, data_root):
     folder = f"{data_root}/odd"
     _, edges = citations_of(pylist(f"{folder}/wh_works.parquet"), pylist(f"{folder}/wh_citations.parquet"))
