@@ -3,7 +3,9 @@
 from feeds import P, authorship, inst, pages_for, record
 
 from pubmart import jobs, schemas
-from pubmart.operators import normalize
+from pubmart.functions import clean_id
+from pubmart.operators import history, normalize
+from pubmart.plans.load import Staging, classify
 from pubmart.session import Workspace
 
 RECORDS = [
@@ -36,3 +38,24 @@ def test_only_needed_fields_are_staged(spark, tmp_path):
     staging = jobs.staged_fields(Workspace(spark), stored_feed(spark, tmp_path), ["referenced_works"])
     assert set(staging.classified.columns) == {"batch_id", "pos", "reject_reason", "work_id", "referenced_works", "is_last_copy"}
     assert [(r.work_id, r.cited_work_id) for r in staging.references.collect()] == [("W2", "W1")]
+
+
+def test_first_mentions_are_found_once(spark, tmp_path):
+    records, _ = jobs.read_feed(spark, stored_feed(spark, tmp_path))
+    work, plans = Workspace(spark), {}
+
+    def put(name, df):
+        plans[name] = plan(df)
+        return work.put(name, df)
+
+    stored = spark.createDataFrame([], schemas.WAREHOUSE["dim_authors"])
+    merged = history.merge_author_history(stored, Staging(classify(records.distinct())).mentions, put=put)
+    assert merged.new_versions.count() == 1
+    assert "authorships" in plans["first_mentions"] and "authorships" not in plans["author_sequence"]
+
+
+def test_ids_lose_all_unicode_white_space(spark):
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+    rows = spark.createDataFrame([(f"{s}{P}W{s}1{s}",) for s in spaces] + [("\u3000",), ("\u200bW1",)], "id string")
+    found = [r[0] for r in rows.select(clean_id(rows.id)).collect()]
+    assert found == [f"W{s}1" for s in spaces] + [None, "\u200bW1"]
