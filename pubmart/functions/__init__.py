@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from pubmart.functions.dates import UNKNOWN_DATE, resolve_date
-from pubmart.functions.ids import DEFAULT_ID_PREFIX, clean_id
+from pubmart.functions.ids import DEFAULT_ID_PREFIX, clean_id, clean_ids
 from pubmart.functions.numeric import round_half_up_ratio
 from pubmart.functions.text import chosen_title, left, two_letter_country
 
@@ -10,6 +10,7 @@ __all__ = [
     "UNKNOWN_DATE",
     "chosen_title",
     "clean_id",
+    "clean_ids",
     "left",
     "resolve_date",
     "round_half_up_ratio",

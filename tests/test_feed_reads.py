@@ -2,10 +2,12 @@
 
 from feeds import P, authorship, inst, pages_for, record
 
+from pyspark.sql import functions as F
+
 from pubmart import jobs, schemas
-from pubmart.functions import clean_id
+from pubmart.functions import clean_id, clean_ids
 from pubmart.operators import history, normalize
-from pubmart.plans.load import Staging, classify
+from pubmart.plans.load import Staging, classify, load_warehouse, slice_feed
 from pubmart.session import Workspace
 
 RECORDS = [
@@ -54,8 +56,36 @@ def test_first_mentions_are_found_once(spark, tmp_path):
     assert "authorships" in plans["first_mentions"] and "authorships" not in plans["author_sequence"]
 
 
+def test_a_load_cleans_records_before_any_move(spark, tmp_path, monkeypatch):
+    plans, put = {}, Workspace.put
+
+    def noted(self, name, df):
+        plans.setdefault(name, (plan(df), set(df.columns)))
+        return put(self, name, df)
+
+    monkeypatch.setattr(Workspace, "put", noted)
+    records, pages = jobs.read_feed(spark, stored_feed(spark, tmp_path))
+    snap = load_warehouse(spark, records, pages, f"{tmp_path}/store")
+    first = next(iter(plans.values()))[0]
+    assert "authorships" in first and "Repartition" not in first and "Aggregate" not in first
+    assert [tuple(r) for r in snap.extra["rejected_records"].collect()] == [(0, 0, P + "W1", "null_authorship")]
+    assert {n: df.count() for n, df in snap.warehouse.tables().items()} == {
+        "dim_institutions": 1, "dim_concepts": 0, "dim_authors": 1, "fact_works": 1,
+        "bridge_work_authors": 1, "bridge_work_concepts": 0, "bridge_work_citations": 0,
+    }
+
+
+def test_target_counts_copies_once(spark):
+    records = spark.createDataFrame(RECORDS, schemas.RAW_RECORD)
+    pages = spark.createDataFrame(pages_for(RECORDS), schemas.FEED_PAGES)
+    cut = slice_feed(records, pages, target=2, copies=True)
+    assert sorted((r.batch_id, r.pos) for r in cut.records.collect()) == [(0, 0), (0, 1), (0, 1)]
+    assert not cut.trimmed
+
+
 def test_ids_lose_all_unicode_white_space(spark):
     spaces = [c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
     rows = spark.createDataFrame([(f"{s}{P}W{s}1{s}",) for s in spaces] + [("\u3000",), ("\u200bW1",)], "id string")
-    found = [r[0] for r in rows.select(clean_id(rows.id)).collect()]
-    assert found == [f"W{s}1" for s in spaces] + [None, "\u200bW1"]
+    want = [f"W{s}1" for s in spaces] + [None, "\u200bW1"]
+    assert [r[0] for r in rows.select(clean_id(rows.id)).collect()] == want
+    assert [r[0][0] for r in rows.select(clean_ids(F.array("id"))).collect()] == want
