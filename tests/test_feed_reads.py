@@ -68,6 +68,7 @@ def test_a_load_cleans_records_before_any_move(spark, tmp_path, monkeypatch):
     snap = load_warehouse(spark, records, pages, f"{tmp_path}/store")
     first = next(iter(plans.values()))[0]
     assert "authorships" in first and "Repartition" not in first and "Aggregate" not in first
+    assert not {"batch_id", "institution_id"} & plans["author_sequence"][1]
     assert [tuple(r) for r in snap.extra["rejected_records"].collect()] == [(0, 0, P + "W1", "null_authorship")]
     assert {n: df.count() for n, df in snap.warehouse.tables().items()} == {
         "dim_institutions": 1, "dim_concepts": 0, "dim_authors": 1, "fact_works": 1,
