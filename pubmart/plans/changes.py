@@ -21,9 +21,15 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
     A key is unchanged only if both tables have exactly one row with it and
     these are equal, nulls included; so a repeated row that became a single
-    one is an update. Both tables meet in one shuffle by key.
+    one is an update. Both tables meet in one shuffle by key. Where the key is
+    the whole row, counting the rows of each table will do.
     """
-    values = F.struct(*[c for c in new.columns if c not in keys] or [F.lit(0).alias("none")])
+    if set(keys) == set(new.columns):
+        counted = [df.select(*keys, F.lit(int(side == 0)).alias("old"), F.lit(side).alias("new")) for side, df in enumerate((old, new))]
+        met = counted[0].unionByName(counted[1]).groupBy(*keys).agg(F.sum("old").alias("was"), F.sum("new").alias("now"))
+        change = F.when(F.col("was") == 0, "insert").when(F.col("now") == 0, "delete").otherwise("update")
+        return met.where((F.col("was") != 1) | (F.col("now") != 1)).select(*keys, change.alias("change"))
+    values = F.struct(*[c for c in new.columns if c not in keys])
     sides = [df.select(*keys, values.alias("row"), F.lit(is_new).alias("is_new")) for df, is_new in ((old, False), (new, True))]
     met = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
         F.collect_list(F.when(~F.col("is_new"), F.col("row"))).alias("was"),

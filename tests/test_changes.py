@@ -48,6 +48,14 @@ def test_nulls_and_deletes(spark):
     assert got == {2: "update", 3: "delete", 4: "update", 5: "update", 6: "insert"}
 
 
+def test_rows_that_are_only_a_key_are_counted(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "a"), (2, "a"), (3, "a"), (4, "a")], "k int, l string")
+    new = spark.createDataFrame([(1, "a"), (2, "a"), (4, "a"), (4, "a"), (5, "a")], "k int, l string")
+    changes = changed_keys(old, new, ["k", "l"])
+    assert {r.k: r.change for r in changes.collect()} == {2: "update", 3: "delete", 4: "update", 5: "insert"}
+    assert "collect_list" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def broken(spark):
     rows = {
         "dim_institutions": [("I1", "n", None, "USA", None), ("I2", None, None, "", None), ("I3", None, None, None, None)],
